@@ -384,3 +384,70 @@ def approx_distinct_requests_per_month(spark: SparkSession, tables_dir: str) ->
         F.col("Month").isNotNull()
     )
     return approx.approx_distinct_by(dated, "Month", "unique_key", "Requests")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from tidemark.streaming.common import file_stream, landed_glob
+
+    return file_stream(spark, landed_glob(tables_dir, name), read_table(spark, tables_dir, name), 1)
+
+
+def _stream_counts(spark: SparkSession, tables_dir: str, job: str, keys: list[str]) -> DataFrame:
+    from tidemark.streaming import request_counts
+    from tidemark.streaming.common import run_to_end
+
+    run = new_run_folder(spark, job)
+    query = request_counts.start_counts(
+        _stream_of(spark, tables_dir, SERVICE_REQUESTS), keys, f"{run}/counts", f"{run}/checkpoint"
+    )
+    run_to_end(query)
+    return request_counts.current_counts(spark, f"{run}/counts")
+
+
+def stream_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly request counts maintained by a stream over the exported rows."""
+    return _stream_counts(spark, tables_dir, "stream_monthly_counts", ["Month"])
+
+
+def stream_borough_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borough and complaint-type counts maintained by a stream over the exported rows."""
+    return _stream_counts(spark, tables_dir, "stream_borough_type_counts", ["Borough", "Complaint_Type"])
+
+
+def stream_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices loaded by a stream over the file catalog, with the lines as a lookup."""
+    from tidemark.streaming import price_files
+    from tidemark.streaming.common import run_to_end
+
+    run = new_run_folder(spark, "stream_price_files")
+    query = price_files.start_loading(
+        _stream_of(spark, tables_dir, PRICE_FILES),
+        read_table(spark, tables_dir, PRICE_LINES),
+        f"{run}/prices",
+        f"{run}/checkpoint",
+    )
+    run_to_end(query)
+    return price_files.loaded_prices(spark, f"{run}/prices")
+
+
+def stream_bars_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store kept current by a stream of vendor bars."""
+    from tidemark.sources.store import read_store
+    from tidemark.streaming import bars_store
+    from tidemark.streaming.common import run_to_end
+
+    run = new_run_folder(spark, "stream_bars_to_store")
+    query = bars_store.start_store_updates(
+        spark,
+        _stream_of(spark, tables_dir, VENDOR_BARS),
+        read_table(spark, tables_dir, REFRESH_REQUESTS),
+        read_table(spark, tables_dir, FETCH_BATCHES),
+        _prices(spark, tables_dir),
+        f"{run}/store",
+        run,
+    )
+    run_to_end(query)
+    return read_store(spark, f"{run}/store")

@@ -48,7 +48,8 @@ def file_status(files: DataFrame) -> DataFrame:
     return files.select("file_id", "path", names.alias("names"), status.alias("status"))
 
 
-def _readable_files(files: DataFrame) -> DataFrame:
+def readable_files(files: DataFrame) -> DataFrame:
+    """Files the loader reads, with the 1-based positions of Date, Ticker and Close."""
     st = file_status(files).where(F.col("status") == "read")
     return st.select(
         "file_id",
@@ -72,7 +73,7 @@ def _strict_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _parse_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     """Typed values of every line of the chosen files (NULL where unparseable)."""
     joined = lines.join(chosen, "file_id")
     return joined.select(
@@ -94,9 +95,9 @@ def parsed_price_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     Raises when no file qualifies.
     """
-    chosen = _readable_files(files)
+    chosen = readable_files(files)
     _require_any(chosen, "no price file has the columns Date, Ticker and Close")
-    return _parse_lines(lines, chosen)
+    return parse_lines(lines, chosen)
 
 
 def scan_price_dir(files: DataFrame, lines: DataFrame, with_source: bool = False) -> DataFrame:
@@ -134,7 +135,7 @@ def scan_prices_strict(files: DataFrame, lines: DataFrame) -> DataFrame:
         )
     _require_any(considered, "no .csv price file in the store root")
     chosen = considered.select("file_id", "_date_pos", "_ticker_pos", "_close_pos")
-    parsed = _parse_lines(lines, chosen)
+    parsed = parse_lines(lines, chosen)
     return parsed.where(F.col("Date").isNotNull() & F.col("Close").isNotNull()).select(
         *PRICE_COLUMNS
     )
