@@ -139,3 +139,11 @@ def test_frequent_items_sketch_bounds(spark):
     returned = {r[0] for r in top}
     assert all(truth[t] >= c5 - 0.002 * n for t in returned)
     assert {t for t, c in truth.items() if c > c5 + 0.002 * n} <= returned
+
+
+def test_frequent_items_sketch_with_empty_partitions(spark):
+    # Three rows spread over many partitions leave most partitions empty.
+    df = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "Complaint_Type STRING").repartition(12)
+    est = sorted(tuple(r) for r in approx.approx_counts(df, "Complaint_Type").collect())
+    assert est == [("a", 2), ("b", 1)]
+    assert approx.approx_counts(df.where("false"), "Complaint_Type").count() == 0

@@ -33,7 +33,13 @@ def _misra_gries(batches: Iterator[pd.DataFrame], label: str, counters: int) ->
             # drop those that reach zero: the Misra-Gries reduction.
             cut = sorted(summary.values(), reverse=True)[counters]
             summary = {k: v - cut for k, v in summary.items() if v > cut}
-    yield pd.DataFrame({label: list(summary.keys()), "_est": list(summary.values())})
+    if summary:
+        yield pd.DataFrame(
+            {
+                label: pd.Series(list(summary.keys()), dtype=object),
+                "_est": pd.Series(list(summary.values()), dtype="int64"),
+            }
+        )
 
 
 def approx_counts(df: DataFrame, label: str, counters: int = DEFAULT_COUNTERS) -> DataFrame:
