@@ -1,4 +1,5 @@
 -- Counting bars inside each request's trailing period.
+-- NaN is tested through its text: DuckDB folds isnan() to false from Parquet statistics, which omit NaN.
 WITH watchlist AS (
   SELECT DISTINCT request_id, upper(regexp_replace(e, '^\s+|\s+$', '', 'g')) AS Ticker
   FROM (SELECT request_id, unnest(string_split(tickers, ',')) AS e FROM refresh_requests)
@@ -8,8 +9,8 @@ norm AS (
   SELECT b.request_id, v.batch_id, upper(regexp_replace(b.symbol, '^\s+|\s+$', '', 'g')) AS Ticker,
          CAST(v.bar_time AS DATE) AS Date, v.bar_time,
          CASE WHEN list_contains(string_split(b.vendor_columns, ','), 'Close') THEN
-                CASE WHEN isnan(v.close) THEN NULL ELSE v.close END
-              ELSE CASE WHEN isnan(v.adj_close) THEN NULL ELSE v.adj_close END END AS Close
+                CASE WHEN (CAST(v.close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE v.close END
+              ELSE CASE WHEN (CAST(v.adj_close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE v.adj_close END END AS Close
   FROM vendor_bars v JOIN fetch_batches b ON v.batch_id = b.batch_id
 ),
 full_batches AS (

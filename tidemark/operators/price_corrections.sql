@@ -1,4 +1,5 @@
 -- Dates whose stored close the latest refresh adds, removes or changes.
+-- NaN is tested through its text: DuckDB folds isnan() to false from Parquet statistics, which omit NaN.
 WITH status AS (
   SELECT file_id, path, names, CASE WHEN contains(path, '/') THEN 'subfolder' WHEN NOT suffix(lower(path), '.csv') THEN 'not_csv' WHEN header IS NULL THEN 'empty' WHEN NOT (list_contains(names, 'Date') AND list_contains(names, 'Ticker') AND list_contains(names, 'Close')) THEN 'missing_columns' ELSE 'read' END AS status
   FROM (SELECT file_id, path, header, CASE WHEN header IS NOT NULL THEN list_transform(string_split(header, ','), lambda n: array_to_string(list_transform(string_split(lower(regexp_replace(n, '^\s+|\s+$', '', 'g')), ''), lambda ch, i: CASE WHEN i = 1 OR NOT regexp_matches(string_split(lower(regexp_replace(n, '^\s+|\s+$', '', 'g')), '')[i - 1], '^\p{L}$') THEN upper(ch) ELSE ch END), '')) END AS names FROM price_files)
@@ -27,8 +28,8 @@ norm AS (
   SELECT b.request_id, v.batch_id, upper(regexp_replace(b.symbol, '^\s+|\s+$', '', 'g')) AS Ticker,
          CAST(v.bar_time AS DATE) AS Date, v.bar_time,
          CASE WHEN list_contains(string_split(b.vendor_columns, ','), 'Close') THEN
-                CASE WHEN isnan(v.close) THEN NULL ELSE v.close END
-              ELSE CASE WHEN isnan(v.adj_close) THEN NULL ELSE v.adj_close END END AS Close
+                CASE WHEN (CAST(v.close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE v.close END
+              ELSE CASE WHEN (CAST(v.adj_close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE v.adj_close END END AS Close
   FROM vendor_bars v JOIN fetch_batches b ON v.batch_id = b.batch_id
 ),
 full_batches AS (
