@@ -147,3 +147,28 @@ def test_frequent_items_sketch_with_empty_partitions(spark):
     est = sorted(tuple(r) for r in approx.approx_counts(df, "Complaint_Type").collect())
     assert est == [("a", 2), ("b", 1)]
     assert approx.approx_counts(df.where("false"), "Complaint_Type").count() == 0
+
+
+# Exact distinct request numbers per creation month, for checking the sketch.
+EXACT_DISTINCT_PER_MONTH = """
+SELECT strftime(try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p'), '%Y-%m') AS Month,
+       count(DISTINCT unique_key) AS Requests
+FROM service_requests
+WHERE try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL
+GROUP BY 1
+"""
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_distinct_per_month_sketch_within_two_percent(spark, data):
+    from tests.compare import run_sql
+    from tests.conftest import tables_dir
+    from tidemark import jobs
+
+    folder = tables_dir(data)
+    exact = {r.Month: r.Requests for r in run_sql(folder, EXACT_DISTINCT_PER_MONTH).itertuples()}
+    est = {r["Month"]: r["Requests"] for r in jobs.approx_distinct_requests_per_month(spark, folder).collect()}
+    assert set(est) == set(exact)
+    for month, n in exact.items():
+        assert est[month] >= 1
+        assert abs(est[month] - n) <= 0.02 * n, (month, est[month], n)

@@ -26,7 +26,7 @@ _COMPACT_DATE = r"^\d{8}$"
 _DECIMAL_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
 
 # MM/dd/yyyy hh:mm:ss AM|PM, the export format of the request system.
-_CREATED = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AP]M)$"
+_CREATED = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$"
 
 
 def coerce_date(raw: Column) -> Column:
@@ -61,21 +61,19 @@ def coerce_ticker(raw: Column) -> Column:
 
 
 def parse_created(raw: Column) -> Column:
-    """MM/dd/yyyy hh:mm:ss AM|PM to TIMESTAMP_NTZ (12 AM is midnight); NULL if bad."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(raw, _CREATED, i)
+    """MM/dd/yyyy hh:mm:ss AM|PM to TIMESTAMP_NTZ (12 AM is midnight); NULL if bad.
+
+    One anchored match checks the shape; the pattern is fixed-width, so the
+    fields are then cut at fixed positions instead of re-running the match per
+    field.
+    """
+    def part(pos: int, length: int) -> Column:
+        return F.substring(raw, pos, length).try_cast("int")
 
     ok = raw.rlike(_CREATED)
-    hour12 = part(4).try_cast("int")
-    hour = (hour12 % 12) + F.when(part(7) == "PM", 12).otherwise(0)
-    ts = F.try_make_timestamp_ntz(
-        part(3).try_cast("int"),
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        hour,
-        part(5).try_cast("int"),
-        part(6).try_cast("int"),
-    )
+    hour12 = part(12, 2)
+    hour = (hour12 % 12) + F.when(F.substring(raw, 21, 2) == "PM", 12).otherwise(0)
+    ts = F.try_make_timestamp_ntz(part(7, 4), part(1, 2), part(4, 2), hour, part(15, 2), part(18, 2))
     return F.when(ok & (hour12 >= 1) & (hour12 <= 12), ts)
 
 

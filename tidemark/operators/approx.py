@@ -8,8 +8,8 @@ undercounts stay below N / (counters + 1), so with the default 2,047 counters
 every estimate is within 0.05% of the row count, always, and the top-k by
 estimate contains every label clearly above the k-th true count.
 
-``approx_distinct_by`` is Spark's HyperLogLog++ aggregate, whose sketches
-merge map-side.
+``approx_distinct_by`` is Spark's HyperLogLog++ aggregate, whose fixed-size
+sketches merge map-side.
 """
 
 from __future__ import annotations
@@ -57,11 +57,14 @@ def approx_top_k(df: DataFrame, label: str, k: int = 5, counters: int = DEFAULT_
     return est.orderBy(F.col("Count").desc(), F.col(label).asc()).limit(k)
 
 
-def approx_distinct_by(df: DataFrame, key: str, value: str, alias: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_by(df: DataFrame, key: str, value: str, alias: str, rsd: float = 0.0075) -> DataFrame:
     """Estimated distinct ``value`` count per ``key`` (at least 1 for any present key).
 
-    A relative standard deviation of 0.5% keeps the estimate within 2% of the
-    truth with far more than 95% probability.
+    A relative standard deviation of 0.75% gives Spark's sketch 2^15 registers
+    (a standard error near 0.6%), so an estimate misses the truth by more than
+    2% with a probability well under 0.1%. The sketch is fixed-size and merges
+    map-side: the shuffle carries one sketch per key and partition, never the
+    distinct values themselves.
     """
     est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(alias))
     return est.withColumn(alias, F.greatest(F.col(alias), F.lit(1)).cast("long"))
