@@ -140,9 +140,16 @@ def preview_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.preview_prices(_prices(spark, tables_dir))
 
 
+def _stored_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # The ranking and the colour scale read the summary several times (bounds,
+    # median positions, the final join); a reliable checkpoint in the shared
+    # folder keeps them from recomputing the per-ticker windows each time.
+    return series.ticker_summary(_series_input(spark, tables_dir)).checkpoint(eager=True)
+
+
 def rank_total_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All tickers ranked by total return, NULLs last."""
-    return report.rank_total_return(series.ticker_summary(_series_input(spark, tables_dir)))
+    return report.rank_total_return(_stored_summary(spark, tables_dir))
 
 
 def rank_total_return_min_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +159,7 @@ def rank_total_return_min_history(spark: SparkSession, tables_dir: str) -> DataF
 
 def return_color_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ticker's total return on the min-median-max colour scale."""
-    return report.return_color_scale(series.ticker_summary(_series_input(spark, tables_dir)))
+    return report.return_color_scale(_stored_summary(spark, tables_dir))
 
 
 def format_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
