@@ -31,9 +31,14 @@ MISSING_TOKENS = (
 )
 
 
+# ASCII white space, the characters a regex \s matches: space, tab, newline,
+# vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space (tabs and newlines included)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def null_if_token(c: Column) -> Column:
