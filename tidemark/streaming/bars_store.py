@@ -1,12 +1,13 @@
 """Keep the price store current while vendor bars arrive as a stream.
 
 Each micro-batch of bars is first appended to an accumulated bars table,
-partitioned by micro-batch id and written with partition overwrite, so a
-batch replayed after a restart replaces its own copy instead of adding a
-second one. The tickers the batch touched are then recomputed from every bar
-seen so far: per ticker, the latest request (by requested_at, then
-request_id) that fetched it wins and its refresh rows replace the ticker's
-store partition. Late bars of an older request therefore never override a
+partitioned by normalised ticker and micro-batch id and written with
+partition overwrite, so a batch replayed after a restart replaces its own copy
+instead of adding a second one. The tickers the batch touched are then
+recomputed from every bar seen so far for those tickers only (a filter on
+the ticker partition column, so other tickers' folders are never read): per
+ticker, the latest request (by requested_at, then request_id) that fetched it
+wins and its refresh rows replace the ticker's store partition. Late bars of an older request therefore never override a
 newer request's rows, and once every bar has arrived the store equals the
 batch replay of all requests.
 """
@@ -16,12 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.operators.bars import normalise_symbol
 from tidemark.plans.refresh import latest_fetch_per_ticker, refresh_frames
 from tidemark.sources import store as store_io
 
 _EPOCH = "_epoch"
+_TICKER = "_ticker"
 
 
 def _apply_batch(
@@ -30,21 +33,30 @@ def _apply_batch(
     accumulated_path: str,
     requests: DataFrame,
     batches: DataFrame,
+    bar_schema: StructType,
 ):
-    symbols = batches.select("batch_id", normalise_symbol(F.col("symbol")).alias("Ticker"))
+    symbols = batches.select("batch_id", normalise_symbol(F.col("symbol")).alias(_TICKER))
+    # Partition values are read back with this schema, so a ticker that looks
+    # like a number stays text.
+    accumulated_schema = StructType(
+        list(bar_schema.fields) + [StructField(_TICKER, StringType()), StructField(_EPOCH, LongType())]
+    )
 
     def apply(new_bars: DataFrame, batch_id: int) -> None:
+        tagged = new_bars.join(symbols, "batch_id")
         (
-            new_bars.withColumn(_EPOCH, F.lit(batch_id))
+            tagged.withColumn(_EPOCH, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_EPOCH)
+            .partitionBy(_TICKER, _EPOCH)
             .parquet(accumulated_path)
         )
-        touched = new_bars.select("batch_id").distinct().join(symbols, "batch_id").select("Ticker").distinct()
-        seen = spark.read.parquet(accumulated_path).drop(_EPOCH)
-        touched_batches = symbols.join(touched, "Ticker", "left_semi").select("batch_id")
-        bars = seen.join(touched_batches, "batch_id", "left_semi")
+        # The distinct tickers of one micro-batch (at most the ticker universe,
+        # never its rows) become a partition filter, so only their folders are
+        # listed and read.
+        touched = [r[_TICKER] for r in tagged.select(_TICKER).distinct().collect()]
+        seen = spark.read.schema(accumulated_schema).parquet(accumulated_path)
+        bars = seen.where(F.col(_TICKER).isin(touched)).drop(_TICKER, _EPOCH)
         frames = refresh_frames(requests, batches, bars)
         winners = latest_fetch_per_ticker(requests, frames.fetched)
         rows = frames.rows.join(winners, ["request_id", "Ticker"], "left_semi")
@@ -71,7 +83,9 @@ def start_store_updates(
     holds the checkpoint and the accumulated bars.
     """
     store_io.seed_store(spark, store_root, initial_prices)
-    apply = _apply_batch(spark, store_root, f"{work_root}/bars_seen", requests, batches)
+    apply = _apply_batch(
+        spark, store_root, f"{work_root}/bars_seen", requests, batches, bars_stream.schema
+    )
     writer = (
         bars_stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{work_root}/checkpoint")
