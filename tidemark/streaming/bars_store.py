@@ -46,6 +46,9 @@ def _apply_batch(
         tagged = new_bars.join(symbols, "batch_id")
         (
             tagged.withColumn(_EPOCH, F.lit(batch_id).cast("bigint"))
+            # Few files per ticker folder, and a very large ticker still spread
+            # over several tasks.
+            .repartitionByRange(_TICKER, "bar_time")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(_TICKER, _EPOCH)
