@@ -247,3 +247,11 @@ def test_unknown_interval_fails_the_refresh(spark, scratch):
     odd = requests.withColumn("bar_interval", F.lit("5m"))
     with pytest.raises(Exception, match="unknown bar_interval"):
         refresh.refresh_frames(odd, batches, bars).rows.collect()
+
+
+def test_display_text_for_exact_ties_huge_and_infinite_values(spark):
+    df = spark.createDataFrame([(0.125,), (1e30,), (float("inf"),), (float("-inf"),)], "v DOUBLE")
+    got = [tuple(r) for r in df.select(percent_text(F.col("v")), thousands_text(F.col("v"))).collect()]
+    assert got[0] == ("12.50%", "0.13")  # 0.125 is exact in binary: the tie rounds away from zero
+    assert got[1][1] == "1,000,000,000,000,000,019,884,624,838,656.00"
+    assert got[2] == ("inf%", "inf") and got[3] == ("-inf%", "-inf")
