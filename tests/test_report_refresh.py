@@ -67,6 +67,16 @@ def test_color_scale_positions_and_colours(spark):
     assert got["E"] == (None, None)
 
 
+def test_color_scale_keeps_every_row_with_infinite_returns(spark):
+    summary = spark.createDataFrame(
+        [("A", float("inf")), ("B", 0.0), ("C", 1.0), ("D", float("-inf"))],
+        "Ticker STRING, Total_Return DOUBLE",
+    )
+    got = {r["Ticker"]: r["Color"] for r in rep.return_color_scale(summary).collect()}
+    assert set(got) == {"A", "B", "C", "D"}
+    assert got["C"] == "FFEB84" and got["A"] is None and got["D"] is None
+
+
 def test_color_scale_single_ticker_sits_on_the_median(spark):
     summary = spark.createDataFrame([("A", 0.3)], "Ticker STRING, Total_Return DOUBLE")
     (row,) = rep.return_color_scale(summary).collect()

@@ -55,5 +55,5 @@ positioned AS (
   FROM summary s CROSS JOIN stats st
 )
 SELECT Ticker, Total_Return, Position,
-       CASE WHEN Position IS NOT NULL THEN lpad(upper(to_hex(CAST(floor(CASE WHEN Position <= 0.5 THEN 248.0 + 7.0 * (Position / 0.5) ELSE 255.0 + -156.0 * ((Position - 0.5) / 0.5) END + 0.5) AS INTEGER))), 2, '0') || lpad(upper(to_hex(CAST(floor(CASE WHEN Position <= 0.5 THEN 105.0 + 130.0 * (Position / 0.5) ELSE 235.0 + -45.0 * ((Position - 0.5) / 0.5) END + 0.5) AS INTEGER))), 2, '0') || lpad(upper(to_hex(CAST(floor(CASE WHEN Position <= 0.5 THEN 107.0 + 25.0 * (Position / 0.5) ELSE 132.0 + -9.0 * ((Position - 0.5) / 0.5) END + 0.5) AS INTEGER))), 2, '0') END AS Color
+       CASE WHEN Position IS NOT NULL AND NOT isnan(Position) THEN lpad(upper(to_hex(CAST(floor(CASE WHEN Position <= 0.5 THEN 248.0 + 7.0 * (Position / 0.5) ELSE 255.0 + -156.0 * ((Position - 0.5) / 0.5) END + 0.5) AS INTEGER))), 2, '0') || lpad(upper(to_hex(CAST(floor(CASE WHEN Position <= 0.5 THEN 105.0 + 130.0 * (Position / 0.5) ELSE 235.0 + -45.0 * ((Position - 0.5) / 0.5) END + 0.5) AS INTEGER))), 2, '0') || lpad(upper(to_hex(CAST(floor(CASE WHEN Position <= 0.5 THEN 107.0 + 25.0 * (Position / 0.5) ELSE 132.0 + -9.0 * ((Position - 0.5) / 0.5) END + 0.5) AS INTEGER))), 2, '0') END AS Color
 FROM positioned
