@@ -1,0 +1,53 @@
+"""Connected components of a link table, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.llm.tables import stored
+
+
+def _contract(links: DataFrame, around: DataFrame) -> DataFrame:
+    """Point every ``v`` of ``links(u, v)`` and ``u`` itself to the smallest id near ``u``.
+
+    The smallest ids are aggregated before the join, so a hub with very many links is spread
+    over tasks.
+    """
+    least = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    near = links.join(least, "u")
+    return (
+        near.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        .where("u <> v")
+        .distinct()
+    )
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The smallest id reachable from each linked id.
+
+    ``links`` has two integer columns; rows may repeat, in any direction, and rows with a null
+    or with equal ends are ignored. Returns ``id, component``; ids without links are absent.
+    Each step writes its links to the shared folder. Large stars hang a node's larger neighbours
+    on its smallest one, small stars its smaller ones; both keep the components, and the
+    links end as one star around each component's smallest id.
+    """
+    a, b = links.columns
+    pairs = stored(
+        links.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .distinct(),
+        "links",
+    )
+    state = None
+    while True:
+        both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _contract(both.where("v > u"), both).union(
+            # The smallest neighbour itself has no larger one to be found by.
+            both.groupBy("u").agg(F.min("v").alias("v")).where("v < u")
+        )
+        pairs = stored(_contract(large.where("v < u"), large), "links")
+        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 40))).first()
+        if now == state:
+            return pairs.select(F.col("u").alias("id"), F.col("v").alias("component"))
+        state = now
