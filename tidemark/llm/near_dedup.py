@@ -30,7 +30,7 @@ TREES, DEPTH = 12, 8
 NEIGHBOURS = 3  # on either side in each sorted order
 # Share of equal minima below which a pair is not looked up: four deviations under SIMILARITY.
 LEAST_EQUAL = 0.5
-BROADCAST_IDS = 2_000_000  # dropped ids that a task may hold
+BROADCAST_IDS = 2_000_000  # document ids that a task may hold
 
 _A = np.random.default_rng(7).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
 _B = np.random.default_rng(8).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64)
@@ -218,11 +218,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = stored(shingle_profiles(docs), "profiles")
     same = ["n_shingles", "set_a", "set_b"]
     classes = stored(profiles.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "classes")
-    pairs = stored(candidates(profiles.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")), "candidates")
+    firsts = broadcast_if_small(classes.select(F.col("first_id").alias("doc_id")), BROADCAST_IDS)
+    pairs = stored(candidates(profiles.join(firsts, "doc_id", "left_semi")), "candidates")
     # Texts are fetched once, for documents with a candidate only.
-    texts = stored(
-        docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts"
-    )
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    texts = stored(docs.join(broadcast_if_small(paired, BROADCAST_IDS), "doc_id", "left_semi"), "texts")
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("equal", -F.col("a"))).alias("a"))
     strong = stored(confirmed(best, texts), "confirmed")
     crowd = stored(components(strong), "crowds")
