@@ -220,8 +220,9 @@ def test_latest_request_replaces_only_its_fetched_tickers(spark, scratch):
 def test_replay_resumes_after_a_stop(spark, scratch):
     requests, batches, bars = _refresh_inputs(spark)
     root = f"{scratch}/store"
+    # The second request has not landed yet when the first run ends.
     partial = refresh.replay_refresh_schedule(
-        spark, root, _store_prices(spark), requests, batches, bars, requests_per_step=1, max_steps=1
+        spark, root, _store_prices(spark), requests.where("request_id = 1"), batches, bars
     )
     assert _key([tuple(r) for r in partial.collect()]) == _key(AFTER_REQUEST_1)
     final = refresh.replay_refresh_schedule(
@@ -265,3 +266,11 @@ def test_display_text_for_exact_ties_huge_and_infinite_values(spark):
     assert got[0] == ("12.50%", "0.13")  # 0.125 is exact in binary: the tie rounds away from zero
     assert got[1][1] == "1,000,000,000,000,000,019,884,624,838,656.00"
     assert got[2] == ("inf%", "inf") and got[3] == ("-inf%", "-inf")
+
+
+def test_a_request_that_lands_late_does_not_undo_a_newer_one(spark, scratch):
+    requests, batches, bars = _refresh_inputs(spark)
+    root = f"{scratch}/store"
+    refresh.replay_refresh_schedule(spark, root, _store_prices(spark), requests.where("request_id = 2"), batches, bars)
+    final = refresh.replay_refresh_schedule(spark, root, _store_prices(spark), requests, batches, bars)
+    assert _key([tuple(r) for r in final.collect()]) == _key(AFTER_BOTH)

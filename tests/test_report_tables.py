@@ -67,3 +67,13 @@ def test_notebook_run_fails_on_an_unfit_root_file(spark, scratch):
     dirty = dict(CLEAN, **{"lower.csv": "date,ticker,close\n2024-01-02,LLL,1"})
     with pytest.raises(ValueError, match="lower.csv"):
         price_store.scan_prices_strict(*price_store_tables(spark, dirty))
+
+
+def test_tickers_may_differ_in_case_only_or_be_called_like_the_date(spark, scratch):
+    day = D(2024, 1, 1)
+    prices = spark.createDataFrame([(day, "AAA", 1.0), (day, "aaa", 2.0), (day, "DATE", 3.0)], PRICES_SCHEMA)
+    assert rep.pivot_close(prices).columns == ["Date", "AAA", "DATE", "aaa"]
+    price_report.build_price_report(spark, prices, f"{scratch}/report")
+    trend = price_report.current_report(spark, f"{scratch}/report")["PriceTrend"]
+    assert trend.columns == ["Date", "AAA", "DATE", "aaa"]
+    assert [tuple(r) for r in trend.collect()] == [(day, 1.0, 3.0, 2.0)]

@@ -120,33 +120,17 @@ def test_merge_keeps_latest_export(spark):
     assert again == merged
 
 
-def test_frequent_items_sketch_bounds(spark):
+def test_frequent_items_stay_within_their_bounds(spark):
     import random
 
     rng = random.Random(11)
     labels = [f"t{min(int(rng.expovariate(0.15)), 60)}" for _ in range(20_000)]
-    df = spark.createDataFrame([(x,) for x in labels], "Complaint_Type STRING").repartition(6)
-    n = len(labels)
-    truth = {}
-    for x in labels:
-        truth[x] = truth.get(x, 0) + 1
-    for counters in (2047, 20):
-        est = {r[0]: r[1] for r in approx.approx_counts(df, "Complaint_Type", counters).collect()}
-        for label, c in est.items():
-            assert truth[label] - n / (counters + 1) <= c <= truth[label]
-    top = approx.approx_top_k(df, "Complaint_Type", 5).collect()
-    c5 = sorted(truth.values(), reverse=True)[4]
-    returned = {r[0] for r in top}
-    assert all(truth[t] >= c5 - 0.002 * n for t in returned)
-    assert {t for t, c in truth.items() if c > c5 + 0.002 * n} <= returned
-
-
-def test_frequent_items_sketch_with_empty_partitions(spark):
-    # Three rows spread over many partitions leave most partitions empty.
-    df = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "Complaint_Type STRING").repartition(12)
-    est = sorted(tuple(r) for r in approx.approx_counts(df, "Complaint_Type").collect())
-    assert est == [("a", 2), ("b", 1)]
-    assert approx.approx_counts(df.where("false"), "Complaint_Type").count() == 0
+    df = spark.createDataFrame([(x,) for x in labels] + [(None,)], "Complaint_Type STRING").repartition(6)
+    top = {r[0]: r[1] for r in approx.approx_top_k(df, "Complaint_Type", 5).collect()}
+    counts_ = sorted((labels.count(x) for x in set(labels)), reverse=True)
+    assert len(top) == 5 and all(abs(n - labels.count(x)) <= 20 for x, n in top.items())
+    assert min(labels.count(x) for x in top) >= counts_[4] - 40
+    assert approx.approx_top_k(df.where("false"), "Complaint_Type").count() == 0
 
 
 # Exact distinct request numbers per creation month, for checking the sketch.

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import series_prices
 from tidemark.operators import report, series
+from tidemark.operators.sequence import with_positions
 
 SERIES = {
     "ONE": [10],
@@ -155,3 +157,31 @@ def test_latest_metrics_takes_last_position(prices):
     assert latest["RAMP"]["Close"] == 31 and str(latest["RAMP"]["Date"]) == "2024-01-31"
     assert latest["ZLATE"]["Vol_10"] is None
     assert latest["SIX"]["MA_30"] is None
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_of_a_million_rows_match_a_plain_window(spark, reuse):
+    # One ticker over several range partitions, with a column the ranking does not need.
+    rows = spark.range(0, 1_000_000, 1, 8).select(
+        F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") * 7919 % 1_000_003 % 9000).cast("int")).alias("Date"),
+        F.lit("HOT").alias("Ticker"), (F.col("id") % 977).cast("double").alias("Close"), F.col("id").alias("line_no"),
+    )
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = with_positions(rows, ["Ticker"], [F.col("Date").asc(), F.col("Close").asc()], tie=["line_no"])
+        n, least, most, distinct = got.agg(F.count("*"), F.min("_pos"), F.max("_pos"), F.countDistinct("_pos")).first()
+        assert (n, least, most, distinct) == (1_000_000, 1, 1_000_000, 1_000_000)
+        plain = rows.withColumn("_pos", F.row_number().over(Window.partitionBy("Ticker").orderBy("Date", "Close")).cast("long"))
+        columns = ["_pos", "Date", "Close"]
+        assert got.select(columns).exceptAll(plain.select(columns)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_drawdown_follows_the_highest_close_over_bucket_edges(spark):
+    closes = [5.0, 10.0, 8.0, 4.0, 12.0, 6.0]
+    p = series_prices(spark, {"A": closes, "B": [-1.0, 0.0, 2.0]})
+    got = {(r["Ticker"], r["Close"]): (r["Running_Max"], r["Drawdown"]) for r in series.rolling_drawdown(p, bucket_rows=2).collect()}
+    assert got["A", 4.0] == (10.0, 4.0 / 10.0 - 1) and got["A", 12.0] == (12.0, 0.0) and got["A", 6.0] == (12.0, -0.5)
+    assert got["B", 0.0] == (0.0, None) and got["B", 2.0] == (2.0, 0.0)

@@ -1,9 +1,10 @@
 """One entry point per query: ``job(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` holds the landed tables as ``<name>.parquet``. Jobs that write
-(reports, the store, quarantine tables, snapshots, stream state) write under a
-fresh run folder inside the cluster's shared folder, ``spark.checkpoint.dir``,
-and return what they wrote.
+(reports, the store, snapshots, stream state) take an optional ``root``: a folder
+that later runs replace, upsert or resume. Without one they write under a fresh
+run folder inside the cluster's shared folder, ``spark.checkpoint.dir``. They
+return what they wrote.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from tidemark.sources import price_store, snapshots
 from tidemark.sources import requests as req
 from tidemark.sources.tables import (
     FETCH_BATCHES,
+    NOTEBOOK_FILES,
+    NOTEBOOK_LINES,
     PRICE_FILES,
     PRICE_LINES,
     REFRESH_REQUESTS,
@@ -58,6 +61,19 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.clean_requests(req.scan_requests(raw))
 
 
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows of the current version of each request; only report fields are merged."""
+    raw = read_table(spark, tables_dir, SERVICE_REQUESTS).select(
+        "unique_key", "exported_at", "created_date", "complaint_type", "borough", "status"
+    )
+    return req.clean_requests(req.scan_requests(req.merge_request_exports(raw)))
+
+
+def _notebook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, lines = (read_table(spark, tables_dir, t) for t in (NOTEBOOK_FILES, NOTEBOOK_LINES))
+    return price_store.scan_prices_strict(files, lines)
+
+
 # ---------------------------------------------------------------- price store
 
 
@@ -68,7 +84,7 @@ def scan_price_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_prices_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notebook loader with exact column names; fails on any unfit .csv file."""
-    return price_store.scan_prices_strict(*_files_lines(spark, tables_dir))
+    return _notebook(spark, tables_dir)
 
 
 def price_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,6 +146,16 @@ def lookback_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- report tables
 
 
+def monthly_return_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All tickers ranked by their return within each calendar month."""
+    return report.monthly_return_ranking(series.monthly_ticker_summary(_prices(spark, tables_dir)))
+
+
+def rolling_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each close lies below its ticker's highest close so far."""
+    return series.rolling_drawdown(_series_input(spark, tables_dir))
+
+
 def pivot_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closes by date (rows) and ticker (columns); fails on a repeated pair."""
     return report.pivot_close(_prices(spark, tables_dir))
@@ -167,16 +193,16 @@ def format_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.format_summary(series.ticker_summary(_series_input(spark, tables_dir)))
 
 
-def build_price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_price_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild every report table from the store; returns the ticker summary."""
-    root = f"{new_run_folder(spark, 'build_price_report')}/report"
+    root = f"{root or new_run_folder(spark, 'build_price_report')}/report"
     return price_report.build_price_report(spark, _series_input(spark, tables_dir), root)
 
 
-def notebook_price_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+def notebook_price_overview(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Strict load, then preview, pivot and min-history ranking; returns the ranking."""
-    strict = price_store.scan_prices_strict(*_files_lines(spark, tables_dir))
-    root = f"{new_run_folder(spark, 'notebook_price_overview')}/overview"
+    strict = _notebook(spark, tables_dir)
+    root = f"{root or new_run_folder(spark, 'notebook_price_overview')}/overview"
     return price_report.notebook_price_overview(spark, strict, root).ranking
 
 
@@ -260,28 +286,37 @@ def refresh_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_ops.refresh_run_report(requests, f.watchlist, batches, bars, f.missing, written)
 
 
-def fetch_bars_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fetch_bars_to_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The store after the latest request replaced its fetched tickers."""
-    root = f"{new_run_folder(spark, 'fetch_bars_to_store')}/store"
+    run = root or new_run_folder(spark, "fetch_bars_to_store")
     result = refresh.fetch_bars_to_store(
-        spark, root, _prices(spark, tables_dir), *_refresh_tables(spark, tables_dir)
+        spark, f"{run}/store", _prices(spark, tables_dir), *_refresh_tables(spark, tables_dir)
     )
+    _report_missing(spark, run, result.missing)
     return result.store
 
 
-def refresh_and_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _report_missing(spark: SparkSession, run: str, missing: DataFrame) -> None:
+    """Replace the table of requested tickers without bars that lies beside the store."""
+    version = snapshots.new_version()
+    snapshots.write_table(missing, f"{run}/missing", version, "missing_tickers")
+    snapshots.commit(spark, f"{run}/missing", version)
+
+
+def refresh_and_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the store from the latest request, rebuild the report; returns the summary."""
-    run = new_run_folder(spark, "refresh_and_build")
-    _, summary = refresh.refresh_and_build(
+    run = root or new_run_folder(spark, "refresh_and_build")
+    result, summary = refresh.refresh_and_build(
         spark, f"{run}/store", f"{run}/report", _prices(spark, tables_dir),
         *_refresh_tables(spark, tables_dir),
     )
+    _report_missing(spark, run, result.missing)
     return summary
 
 
-def replay_refresh_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_refresh_schedule(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The store after applying every refresh request in time order."""
-    root = f"{new_run_folder(spark, 'replay_refresh_schedule')}/store"
+    root = f"{root or new_run_folder(spark, 'replay_refresh_schedule')}/store"
     return refresh.replay_refresh_schedule(
         spark, root, _prices(spark, tables_dir), *_refresh_tables(spark, tables_dir)
     )
@@ -309,9 +344,9 @@ def clean_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean(spark, tables_dir)
 
 
-def merge_request_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_request_exports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The current row per request number, upserted into a snapshot table."""
-    root = f"{new_run_folder(spark, 'merge_request_exports')}/current"
+    root = f"{root or new_run_folder(spark, 'merge_request_exports')}/current"
     return upsert_current_requests(spark, root, read_table(spark, tables_dir, SERVICE_REQUESTS))
 
 
@@ -373,9 +408,17 @@ def service_request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_borough_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Borough and type counts over merged current requests (one per request number)."""
-    merged = req.merge_request_exports(read_table(spark, tables_dir, SERVICE_REQUESTS))
-    clean = req.clean_requests(req.scan_requests(merged))
-    return counts.borough_type_counts(clean)
+    return counts.borough_type_counts(_current(spark, tables_dir))
+
+
+def borough_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's share of every month's requests."""
+    return counts.with_share(counts.monthly_borough_counts(_clean(spark, tables_dir)), ["Month"])
+
+
+def request_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current requests per creation month and status."""
+    return counts.count_by(_current(spark, tables_dir), "Month", "Status")
 
 
 def approx_top_complaint_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,11 +445,11 @@ def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return file_stream(spark, landed_glob(tables_dir, name), read_table(spark, tables_dir, name), 1)
 
 
-def _stream_counts(spark: SparkSession, tables_dir: str, job: str, keys: list[str]) -> DataFrame:
+def _stream_counts(spark: SparkSession, tables_dir: str, job: str, keys: list[str], root: str | None) -> DataFrame:
     from tidemark.streaming import request_counts
     from tidemark.streaming.common import run_to_end
 
-    run = new_run_folder(spark, job)
+    run = root or new_run_folder(spark, job)
     query = request_counts.start_counts(
         _stream_of(spark, tables_dir, SERVICE_REQUESTS), keys, f"{run}/counts", f"{run}/checkpoint"
     )
@@ -414,22 +457,22 @@ def _stream_counts(spark: SparkSession, tables_dir: str, job: str, keys: list[st
     return request_counts.current_counts(spark, f"{run}/counts")
 
 
-def stream_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_monthly_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Monthly request counts maintained by a stream over the exported rows."""
-    return _stream_counts(spark, tables_dir, "stream_monthly_counts", ["Month"])
+    return _stream_counts(spark, tables_dir, "stream_monthly_counts", ["Month"], root)
 
 
-def stream_borough_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_borough_type_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Borough and complaint-type counts maintained by a stream over the exported rows."""
-    return _stream_counts(spark, tables_dir, "stream_borough_type_counts", ["Borough", "Complaint_Type"])
+    return _stream_counts(spark, tables_dir, "stream_borough_type_counts", ["Borough", "Complaint_Type"], root)
 
 
-def stream_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_price_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Prices loaded by a stream over the file catalog, with the lines as a lookup."""
     from tidemark.streaming import price_files
     from tidemark.streaming.common import run_to_end
 
-    run = new_run_folder(spark, "stream_price_files")
+    run = root or new_run_folder(spark, "stream_price_files")
     query = price_files.start_loading(
         _stream_of(spark, tables_dir, PRICE_FILES),
         read_table(spark, tables_dir, PRICE_LINES),
@@ -440,13 +483,13 @@ def stream_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_files.loaded_prices(spark, f"{run}/prices")
 
 
-def stream_bars_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_bars_to_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The store kept current by a stream of vendor bars."""
     from tidemark.sources.store import read_store
     from tidemark.streaming import bars_store
     from tidemark.streaming.common import run_to_end
 
-    run = new_run_folder(spark, "stream_bars_to_store")
+    run = root or new_run_folder(spark, "stream_bars_to_store")
     query = bars_store.start_store_updates(
         spark,
         _stream_of(spark, tables_dir, VENDOR_BARS),

@@ -1,60 +1,22 @@
 """Bounded-memory estimates: frequent complaint types and distinct requests per month.
 
-``approx_top_k`` keeps a Misra-Gries summary of at most ``counters`` labels
-per partition (a deterministic frequent-items sketch: each kept count is at
-most N_p / (counters + 1) below the truth and never above it). The partition
-summaries are then summed by an ordinary Spark aggregation; summed
-undercounts stay below N / (counters + 1), so with the default 2,047 counters
-every estimate is within 0.05% of the row count, always, and the top-k by
-estimate contains every label clearly above the k-th true count.
-
-``approx_distinct_by`` is Spark's HyperLogLog++ aggregate, whose fixed-size
-sketches merge map-side.
+Both are Spark's own sketch aggregates. They have a fixed size and merge
+map-side, so the shuffle carries sketches, never the values themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_COUNTERS = 2047
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], label: str, counters: int) -> Iterator[pd.DataFrame]:
-    summary: dict = {}
-    for batch in batches:
-        for value, n in batch[label].value_counts(dropna=True).items():
-            summary[value] = summary.get(value, 0) + int(n)
-        if len(summary) > counters:
-            # Subtract the (counters + 1)-th largest count from every counter and
-            # drop those that reach zero: the Misra-Gries reduction.
-            cut = sorted(summary.values(), reverse=True)[counters]
-            summary = {k: v - cut for k, v in summary.items() if v > cut}
-    if summary:
-        yield pd.DataFrame(
-            {
-                label: pd.Series(list(summary.keys()), dtype=object),
-                "_est": pd.Series(list(summary.values()), dtype="int64"),
-            }
-        )
-
-
-def approx_counts(df: DataFrame, label: str, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Estimated rows per ``label`` (never above the truth, at most N/(counters+1) below)."""
-    schema = f"`{label}` string, _est long"
-    summaries = df.select(label).where(F.col(label).isNotNull()).mapInPandas(
-        lambda it: _misra_gries(it, label, counters), schema
-    )
-    return summaries.groupBy(label).agg(F.sum("_est").alias("Count"))
+# Labels the sketch tracks. Estimates miss by at most 3.5 / 16384 of the rows, about 0.02%.
+TRACKED_LABELS = 12_000
 
 
-def approx_top_k(df: DataFrame, label: str, k: int = 5, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """The ``k`` labels with the highest estimated count, ties by label."""
-    est = approx_counts(df, label, counters).where(F.col("Count") > 0)
-    return est.orderBy(F.col("Count").desc(), F.col(label).asc()).limit(k)
+def approx_top_k(df: DataFrame, label: str, k: int = 5, tracked: int = TRACKED_LABELS) -> DataFrame:
+    """The ``k`` labels with the highest estimated count; NULL labels are left out."""
+    top = df.where(F.col(label).isNotNull()).agg(F.expr(f"approx_top_k(`{label}`, {k}, {tracked})").alias("_top"))
+    return top.select(F.inline("_top").alias(label, "Count"))
 
 
 def approx_distinct_by(df: DataFrame, key: str, value: str, alias: str, rsd: float = 0.0075) -> DataFrame:

@@ -53,8 +53,9 @@ def normalize_bars(bars: DataFrame, batches: DataFrame) -> DataFrame:
         source.alias("_source"),
     )
     joined = bars.join(b, "batch_id")
+    # Naming the bar's time keeps the check above the join: a download without bars may lack both.
     checked = joined.where(
-        fail_if(F.col("_source").isNull(), "a vendor download has neither Close nor Adj Close")
+        fail_if(F.col("_source").isNull() & F.col("bar_time").isNotNull(), "a vendor download has neither Close nor Adj Close")
     )
     close = F.when(F.col("_source") == "close", F.col("close")).otherwise(F.col("adj_close"))
     return checked.select(

@@ -3,17 +3,14 @@
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
 one task. A price series is usually small, but one ticker (or one set of
 repeated rows) may hold a large share of all rows, and that task would then
-hold it alone. ``grouped_trailing_windows`` therefore counts rows per group
-first (one map-side-combined aggregate): when no group exceeds ``hot_rows``
-the plan is the plain window with a single shuffle; otherwise groups up to
-``hot_rows`` keep the plain window and only larger groups take the split path
-built from two steps:
+hold it alone. ``grouped_trailing_windows`` therefore works in two steps, the
+same for every group:
 
 1. ``with_positions`` numbers rows within each group the way ``zipWithIndex``
    does: a global range-partitioned sort (range bounds are sampled, so a large
    group is spread over many partitions), a per-partition row counter, and the
-   per-(group, partition) counts prefix-summed into offsets. Only the small
-   table of counts is aggregated and joined back.
+   per-(group, partition) counts prefix-summed into offsets. The numbered rows
+   are stored first, so offsets and positions come from the same partitions.
 2. ``trailing_windows`` cuts each group into buckets of ``bucket_rows``
    positions and copies the last ``lookback`` rows of each bucket into the next
    one, so every bucket evaluates its trailing frames exactly and can run in
@@ -27,6 +24,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import stored
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 DEFAULT_BUCKET_ROWS = 50_000
 
@@ -53,9 +52,9 @@ def with_positions(
     tagged = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in tie_cols]))
     sort_keys = [F.col(c).asc() for c in by] + list(order) + [F.col("_tie").asc()]
     ordered = tagged.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-    ids = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_mid"), _ROW_BITS)
-    )
+    # Range bounds are sampled, so another run of this sort may cut the rows elsewhere.
+    numbered = stored(ordered.withColumn("_mid", F.monotonically_increasing_id()), "numbered_rows")
+    ids = numbered.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
     keys = by + ["_part"]
     segments = ids.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_seg_n"), F.min("_mid").alias("_seg_first")
@@ -122,16 +121,6 @@ def trailing_windows(
     return out.where(~F.col("_halo")).drop("_bucket", "_halo")
 
 
-def _plain_windows(df, by, order, pos_col, lookback, stages) -> DataFrame:
-    w = Window.partitionBy(*by).orderBy(*order)
-    out = df.withColumn(pos_col, F.row_number().over(w).cast("long"))
-    frames = Frames(Window.partitionBy(*by).orderBy(pos_col), lookback)
-    for stage in stages:
-        new_cols = stage(frames)
-        out = out.select("*", *[c.alias(name) for name, c in new_cols.items()])
-    return out
-
-
 def grouped_trailing_windows(
     df: DataFrame,
     by: Sequence[str],
@@ -139,24 +128,9 @@ def grouped_trailing_windows(
     pos_col: str,
     lookback: int,
     stages: Sequence[Callable[[Frames], dict[str, Column]]],
-    hot_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
     tie: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Trailing-window stages per group, with ``pos_col`` the row number in ``order``.
-
-    Groups of at most ``hot_rows`` rows are evaluated with one window per group;
-    larger groups are positioned with ``with_positions`` and cut into buckets of
-    ``hot_rows`` rows by ``trailing_windows``. Both give identical results.
-    """
-    by = list(by)
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_group_n"))
-    any_hot = sizes.where(F.col("_group_n") > hot_rows).limit(1).count() > 0
-    if not any_hot:
-        return _plain_windows(df, by, order, pos_col, lookback, stages)
-    sized = df.join(sizes, by)
-    cold = sized.where(F.col("_group_n") <= hot_rows).drop("_group_n")
-    hot = sized.where(F.col("_group_n") > hot_rows).drop("_group_n")
-    cold_out = _plain_windows(cold, by, order, pos_col, lookback, stages)
-    hot_pos = with_positions(hot, by, order, pos_col, tie=tie)
-    hot_out = trailing_windows(hot_pos, by, pos_col, lookback, stages, hot_rows)
-    return cold_out.unionByName(hot_out)
+    """Trailing-window stages per group, with ``pos_col`` the row number in ``order``."""
+    positioned = with_positions(df, by, order, pos_col, tie=tie)
+    return trailing_windows(positioned, by, pos_col, lookback, stages, bucket_rows)

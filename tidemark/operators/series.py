@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import month_label
-from tidemark.operators.sequence import DEFAULT_BUCKET_ROWS, Frames, grouped_trailing_windows
+from tidemark.operators.sequence import DEFAULT_BUCKET_ROWS, Frames, grouped_trailing_windows, with_positions
 
 SHORT_WINDOW = 10
 LONG_WINDOW = 30
@@ -75,7 +75,7 @@ def positioned_metrics(
         _POS,
         lookback,
         _metric_stages(SHORT_WINDOW, LONG_WINDOW, RETURN_LAG, periods_per_year),
-        hot_rows=bucket_rows,
+        bucket_rows=bucket_rows,
         tie=extra or None,
     )
 
@@ -90,6 +90,24 @@ def price_metrics(prices: DataFrame, periods_per_year: int = PERIODS_PER_YEAR) -
     return positioned_metrics(prices, periods_per_year=periods_per_year).select(*METRIC_COLUMNS)
 
 
+def rolling_drawdown(prices: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Running_Max and Drawdown of every price row, per ticker in Date and Close order.
+
+    Each bucket of a long ticker takes the highest close of the buckets before it from a
+    small table of bucket maxima. Drawdown is NULL while the maximum is not positive.
+    """
+    rows = with_positions(prices, ["Ticker"], [F.col("Date").asc(), F.col("Close").asc()], _POS)
+    rows = rows.withColumn("_bucket", F.floor((F.col(_POS) - 1) / bucket_rows))
+    earlier = Window.partitionBy("Ticker").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    tops = rows.groupBy("Ticker", "_bucket").agg(F.max("Close").alias("_top"))
+    tops = tops.select("Ticker", "_bucket", F.max("_top").over(earlier).alias("_before"))
+    so_far = Window.partitionBy("Ticker", "_bucket").orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    highest = F.greatest(F.max("Close").over(so_far), F.col("_before"))
+    return rows.join(tops, ["Ticker", "_bucket"]).select("Date", "Ticker", "Close", highest.alias("Running_Max")).withColumn(
+        "Drawdown", F.when(F.col("Running_Max") > 0, F.col("Close") / F.col("Running_Max") - 1)
+    )
+
+
 def summary_from_metrics(m: DataFrame) -> DataFrame:
     """The ticker summary from ``positioned_metrics`` output."""
     pos = F.col(_POS)

@@ -24,7 +24,7 @@ from tidemark.operators import bars as ops
 from tidemark.operators.sequence import with_positions
 from tidemark.plans.price_report import build_price_report
 from tidemark.sources import store as store_io
-from tidemark.sources.tables import path_exists
+from tidemark.sources.tables import path_exists, stored
 
 
 @dataclass
@@ -108,17 +108,9 @@ def latest_fetch_per_ticker(requests: DataFrame, fetched: DataFrame) -> DataFram
     )
 
 
-def final_store(initial_prices: DataFrame, requests: DataFrame, frames: RefreshFrames) -> DataFrame:
-    """The store after applying every request in ``requests`` in time order."""
-    winners = latest_fetch_per_ticker(requests, frames.fetched)
-    new_rows = frames.rows.join(winners, ["request_id", "Ticker"], "left_semi")
-    kept = initial_prices.select("Date", "Ticker", "Close").join(
-        winners.select("Ticker"), "Ticker", "left_anti"
-    )
-    return kept.unionByName(new_rows.select("Date", "Ticker", "Close"))
-
-
 _APPLIED = "_applied_requests"
+_WINNERS = "_ticker_requests"
+_WINNER = "Ticker STRING, request_id BIGINT, requested_at TIMESTAMP_NTZ"
 
 
 def replay_refresh_schedule(
@@ -129,7 +121,6 @@ def replay_refresh_schedule(
     batches: DataFrame,
     bars: DataFrame,
     requests_per_step: int = 100_000,
-    max_steps: int | None = None,
 ) -> DataFrame:
     """Apply every request to the store in requested_at order; return the final store.
 
@@ -138,10 +129,11 @@ def replay_refresh_schedule(
     request there, written with partition overwrite, and the step's request ids
     are then appended to a progress table next to the store. A rerun skips
     recorded requests, so a stop never loses or redoes an applied step.
-    ``max_steps`` stops early (for planned partial runs).
+    The request that last replaced each ticker is recorded too.
     """
     store_io.seed_store(spark, store_root, initial_prices)
     applied_path = f"{store_root.rstrip('/')}/{_APPLIED}"
+    winners_path = f"{store_root.rstrip('/')}/{_WINNERS}"
     pending = requests
     if path_exists(spark, applied_path):
         applied = spark.read.schema("request_id BIGINT").parquet(applied_path)
@@ -154,16 +146,26 @@ def replay_refresh_schedule(
     ).checkpoint(eager=True)
     n_steps = stepped.agg(F.max("_step").alias("m")).collect()[0]["m"]
     n_steps = 0 if n_steps is None else int(n_steps) + 1
-    if max_steps is not None:
-        n_steps = min(n_steps, max_steps)
     for step in range(n_steps):
         ids = stepped.where(F.col("_step") == step).select("request_id")
         step_requests = requests.join(ids, "request_id", "left_semi")
         frames = refresh_frames(step_requests, batches, bars)
-        winners = latest_fetch_per_ticker(step_requests, frames.fetched)
+        winners = latest_fetch_per_ticker(step_requests, frames.fetched).join(
+            step_requests.select("request_id", "requested_at"), "request_id"
+        )
+        if path_exists(spark, winners_path):
+            # A request that landed late must not undo a newer one applied before it.
+            before = spark.read.schema(_WINNER).parquet(winners_path).groupBy("Ticker").agg(
+                F.max(F.struct("requested_at", "request_id")).alias("_newest")
+            )
+            winners = winners.join(before, "Ticker", "left").where(
+                F.col("_newest").isNull() | (F.struct("requested_at", "request_id") >= F.col("_newest"))
+            ).drop("_newest")
+        winners = stored(winners.select("Ticker", "request_id", "requested_at"), "step_winners")
         rows = frames.rows.join(winners, ["request_id", "Ticker"], "left_semi")
         store_io.replace_tickers(
             spark, store_root, rows.select("Date", "Ticker", "Close"), winners.select("Ticker")
         )
+        winners.write.mode("append").parquet(winners_path)
         ids.write.mode("append").parquet(applied_path)
     return store_io.read_store(spark, store_root)

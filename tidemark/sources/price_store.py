@@ -93,11 +93,9 @@ def _require_any(chosen: DataFrame, message: str) -> None:
 def parsed_price_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of every readable file, parsed: file_id, line_no, Date, Ticker, Close.
 
-    Raises when no file qualifies.
+    No file may qualify; there are no lines then.
     """
-    chosen = readable_files(files)
-    _require_any(chosen, "no price file has the columns Date, Ticker and Close")
-    return parse_lines(lines, chosen)
+    return parse_lines(lines, readable_files(files))
 
 
 def scan_price_dir(files: DataFrame, lines: DataFrame, with_source: bool = False) -> DataFrame:
@@ -106,8 +104,10 @@ def scan_price_dir(files: DataFrame, lines: DataFrame, with_source: bool = False
     A file is read when it sits in the store root, ends in .csv in any case and
     its normalised header names include Date, Ticker and Close; others are
     skipped. Lines whose Date or Close does not parse are dropped; repeats stay.
-    With ``with_source`` the file_id and line_no of each row are kept too.
+    With ``with_source`` the file_id and line_no of each row are kept too. Raises
+    when no file qualifies.
     """
+    _require_any(readable_files(files), "no price file has the columns Date, Ticker and Close")
     parsed = parsed_price_lines(files, lines).where(
         F.col("Date").isNotNull() & F.col("Close").isNotNull()
     )

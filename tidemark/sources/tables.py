@@ -14,6 +14,8 @@ REFRESH_REQUESTS = "refresh_requests"
 FETCH_BATCHES = "fetch_batches"
 VENDOR_BARS = "vendor_bars"
 SERVICE_REQUESTS = "service_requests"
+NOTEBOOK_FILES = "notebook_files"
+NOTEBOOK_LINES = "notebook_lines"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -47,6 +49,16 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tidemark/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once in the shared work folder and read it back.
+
+    Later steps then read the same rows however often they are planned.
+    """
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
