@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
@@ -29,12 +29,10 @@ BROADCAST_CELLS = 500_000  # cells that a task may hold
 DIMENSIONS = ("source", "lang", "topic")
 
 
-@F.pandas_udf(StructType().add("tokens", LongType()).add("topic", IntegerType()))
-def _measure(texts: pd.Series) -> pd.DataFrame:
-    import pyarrow as pa
-
+@F.arrow_udf(StructType().add("tokens", LongType()).add("topic", IntegerType()))
+def _measure(texts: pa.Array) -> pa.Array:
     tokens, topics = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for part in tx.slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), "text"):
+    for part in tx.slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
         data, bounds = tx.utf8(part.column(0))
         w = tx.words(data, bounds)
         keys = tx.word_hashes(data, w)
@@ -45,7 +43,7 @@ def _measure(texts: pd.Series) -> pd.DataFrame:
             topic |= (tx.row_sums(side * weight, w.first) > 0).astype(np.int64) << bit
         tokens.append(np.diff(w.first))
         topics.append(topic)
-    return pd.DataFrame({"tokens": np.concatenate(tokens), "topic": np.concatenate(topics)})
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(tokens)), pa.array(np.concatenate(topics), pa.int32())], ["tokens", "topic"])
 
 
 def _in_cells(docs: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from tidemark.sources.tables import read_table
 
 LENGTH = 50
 PIECE = 20
+SLICE_BYTES = 4 << 20  # text of a slice
 BLOCK_BYTES = 12 << 20  # text whose runs meet in one task
 
 _U64 = np.uint64
@@ -42,7 +43,7 @@ def _slice_up(batches):
     number = TaskContext.get().partitionId() << 32
     pack = zstandard.ZstdCompressor(3)
     for batch in batches:
-        for part in tx.slices(batch, "text"):
+        for part in tx.slices(batch, "text", SLICE_BYTES):
             data, bounds = tx.utf8(part.column(1))
             ids = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             yield pa.RecordBatch.from_arrays(

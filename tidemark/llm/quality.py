@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,13 +78,13 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = docs.select("doc_id", "text").join(_some(labels, TRAINING_ROWS).select("doc_id").distinct(), "doc_id", "left_semi")
     trees = train(document_statistics(labelled), labels)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         scores = [np.zeros(0)]
-        for part in tx.slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), "text"):
+        for part in tx.slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
             found = measure(*tx.utf8(part.column(0)))
             scores.append(trees.score(np.stack([found[c].astype(np.float32) for c in SHARES], 1).astype(np.float64)))
-        return pd.Series(np.concatenate(scores))
+        return pa.array(np.concatenate(scores))
 
     return docs.where(score("text") >= ACCEPTED)
 
