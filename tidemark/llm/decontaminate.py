@@ -37,6 +37,11 @@ def _shingles(words: Column) -> Column:
     return F.when(n >= WIDTH, runs).when(n > 0, F.array(F.xxhash64(F.array_join(words, " ")))).otherwise(F.array().cast("array<long>"))
 
 
+def _runs(words: Column, n: int) -> Column:
+    """Hashes of all runs of ``n`` words, as whole texts of that length are hashed."""
+    return F.transform(F.sequence(F.lit(1), F.size(words) - (n - 1)), lambda i: F.xxhash64(F.array_join(F.slice(words, i, n), " ")))
+
+
 def _fingerprint(shingles: Column) -> Column:
     """SimHash: each bit is the majority among the shingles, repeated ones counting each time."""
     majority = lambda k: F.aggregate(shingles, F.lit(0), lambda n, h: n + F.when(F.getbit(h, k) == 1, 1).otherwise(-1)) > 0
@@ -82,8 +87,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words = docs.select("doc_id", _words("text").alias("words")).select("doc_id", "words", F.size("words").alias("size"))
     hits = words.select("doc_id", "size", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
     for n in sizes:
-        runs = F.transform(F.sequence(F.lit(1), F.col("size") - (n - 1)), lambda i, n=n: F.xxhash64(F.array_join(F.slice("words", i, n), " ")))
-        hits = hits.union(words.where(F.col("size") >= max(n + 1, WIDTH)).select("doc_id", "size", F.posexplode(runs)))
+        # A text of just n words is one such shingle already.
+        longer = words.where(F.col("size") > n)
+        hits = hits.union(longer.select("doc_id", "size", F.posexplode(_runs(F.col("words"), n))))
     # A window may reach over neither end of its text; shorter texts are one window.
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("size") - F.col("n_words")))
     windows = stored(
