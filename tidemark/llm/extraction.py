@@ -209,7 +209,10 @@ def train(pages: DataFrame, rows: int = TRAINING_PAGES) -> tuple[np.ndarray, np.
         found = blocks(page.replace("{s}", _SENTENCE))
         labelled += [(features(found, hide), np.array([b[3] for b in found], int)) for hide in (False, True) for _ in range(8)]
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select(F.xxhash64("html").alias("order"), "html")
-    for k, row in enumerate(marked.orderBy("order", "html").limit(rows).collect()):
+    # Choose by the bare hashes first: whole pages leave their tasks only once chosen, one of each set of copies.
+    chosen = [r.order for r in marked.select("order").distinct().orderBy("order").limit(rows).collect()]
+    sample = marked.where(F.col("order") <= chosen[-1]).groupBy("order").agg(F.min("html").alias("html")).collect() if chosen else []
+    for k, row in enumerate(sorted(sample, key=lambda r: r.order)):
         found = blocks(row.html)[:200]
         # Inside the article, what its own names call a menu, an advert, a form or comments is not text.
         aside = 1 << 0 | 1 << 2 | 1 << 3 | 1 << 4 | 1 << 12 | 1 << 13 | 1 << 14
