@@ -61,35 +61,68 @@ def test_price_file_stream_equals_the_batch_loader(spark, scratch):
         "c.csv": "Date,Ticker,Open\n2024-01-02,CCC,1",
         "d.csv": "Ticker,Date,Close\nDDD,2024-01-05,7.5",
     })
-    landing, out, ckpt = f"{scratch}/catalog", f"{scratch}/prices", f"{scratch}/ckpt"
-    _land(files.where("file_id <= 2"), landing, 1)
-    run_to_end(price_files.start_loading(_stream(spark, landing, files), lines, out, ckpt))
+    catalog, content = f"{scratch}/catalog", f"{scratch}/lines"
+    out, ckpt = f"{scratch}/loaded", f"{scratch}/ckpt"
+
+    def start(**options):
+        return price_files.start_loading(
+            _stream(spark, catalog, files), _stream(spark, content, lines), out, ckpt, **options
+        )
+
+    _land(files.where("file_id <= 2"), catalog, 1)
+    _land(lines.where("file_id <= 2"), content, 1)
+    run_to_end(start())
     assert len(_sorted(price_files.loaded_prices(spark, out))) == 3
 
-    _land(files.where("file_id > 2"), landing, 2)
-    # The first file's catalog row lands again; it must not load twice.
-    _land(files.where("file_id = 1"), landing, 3)
-    run_to_end(price_files.start_loading(_stream(spark, landing, files), lines, out, ckpt))
+    # While the stream runs: the last file's lines land before its catalog row, and the first
+    # file's catalog row lands again; it must not load twice.
+    query = start(available_now=False)
+    for df, folder, part in [
+        (lines.where("file_id > 2"), content, 2),
+        (files.where("file_id > 2"), catalog, 2),
+        (files.where("file_id = 1"), catalog, 3),
+    ]:
+        _land(df, folder, part)
+        query.processAllAvailable()
+    query.stop()
     expected = _sorted(price_store.scan_price_dir(files, lines))
     assert _sorted(price_files.loaded_prices(spark, out)) == expected
     assert (dt.date(2024, 1, 5), "DDD", 7.5) in expected
+    run_to_end(start())
+    assert _sorted(price_files.loaded_prices(spark, out)) == expected
 
 
 def test_bar_stream_ends_at_the_replayed_store_whatever_the_arrival_order(spark, scratch):
-    requests, batches, bars = _refresh_inputs(spark)
-    landing, work, store = f"{scratch}/bars", f"{scratch}/work", f"{scratch}/store"
-    # The newer request's bars land first; the older request's bars arrive late.
-    _land(bars.where("batch_id = 20"), landing, 1)
-    _land(bars.where("batch_id = 13"), landing, 2)
-    q = bars_store.start_store_updates(
-        spark, _stream(spark, landing, bars), requests, batches, _store_prices(spark), store, work
-    )
-    run_to_end(q)
-    _land(bars.where("batch_id IN (10, 11)"), landing, 3)
-    q = bars_store.start_store_updates(
-        spark, _stream(spark, landing, bars), requests, batches, _store_prices(spark), store, work
-    )
-    run_to_end(q)
+    tables = _refresh_inputs(spark)
+    requests, batches, bars = tables
+    folders = [f"{scratch}/{name}" for name in ("requests", "batches", "bars")]
+    store = f"{scratch}/store"
+
+    def landed():
+        return tuple(spark.read.schema(t.schema).parquet(f"{f}/*") for t, f in zip(tables, folders))
+
+    def start(**options):
+        streams = [_stream(spark, f, t) for t, f in zip(tables, folders)]
+        return bars_store.start_store_updates(
+            spark, *streams, landed, _store_prices(spark), store, f"{scratch}/ckpt", **options
+        )
+
+    # The newer request's bars land first, one of them before its download is known.
+    _land(requests, folders[0], 1)
+    _land(batches.where("batch_id NOT IN (11, 20)"), folders[1], 1)
+    _land(bars.where("batch_id IN (13, 20)"), folders[2], 1)
+    run_to_end(start())
+
+    # While the stream runs: that download, then the older request's bars and the last download.
+    query = start(available_now=False)
+    for df, folder, part in [
+        (batches.where("batch_id = 20"), folders[1], 2),
+        (bars.where("batch_id NOT IN (13, 20)"), folders[2], 2),
+        (batches.where("batch_id = 11"), folders[1], 3),
+    ]:
+        _land(df, folder, part)
+        query.processAllAvailable()
+    query.stop()
 
     replayed = refresh.replay_refresh_schedule(
         spark, f"{scratch}/replayed", _store_prices(spark), requests, batches, bars

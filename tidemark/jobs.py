@@ -442,7 +442,7 @@ def approx_distinct_requests_per_month(spark: SparkSession, tables_dir: str) ->
 def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     from tidemark.streaming.common import file_stream, landed_glob
 
-    return file_stream(spark, landed_glob(tables_dir, name), read_table(spark, tables_dir, name), 1)
+    return file_stream(spark, landed_glob(tables_dir, name), read_table(spark, tables_dir, name))
 
 
 def _stream_counts(spark: SparkSession, tables_dir: str, job: str, keys: list[str], root: str | None) -> DataFrame:
@@ -468,23 +468,23 @@ def stream_borough_type_counts(spark: SparkSession, tables_dir: str, root: str |
 
 
 def stream_price_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Prices loaded by a stream over the file catalog, with the lines as a lookup."""
+    """Prices loaded by a stream over the file catalog and the files' lines."""
     from tidemark.streaming import price_files
     from tidemark.streaming.common import run_to_end
 
     run = root or new_run_folder(spark, "stream_price_files")
     query = price_files.start_loading(
         _stream_of(spark, tables_dir, PRICE_FILES),
-        read_table(spark, tables_dir, PRICE_LINES),
-        f"{run}/prices",
+        _stream_of(spark, tables_dir, PRICE_LINES),
+        f"{run}/loaded",
         f"{run}/checkpoint",
     )
     run_to_end(query)
-    return price_files.loaded_prices(spark, f"{run}/prices")
+    return price_files.loaded_prices(spark, f"{run}/loaded")
 
 
 def stream_bars_to_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """The store kept current by a stream of vendor bars."""
+    """The store kept current by a stream of requests, downloads and their bars."""
     from tidemark.sources.store import read_store
     from tidemark.streaming import bars_store
     from tidemark.streaming.common import run_to_end
@@ -492,12 +492,11 @@ def stream_bars_to_store(spark: SparkSession, tables_dir: str, root: str | None
     run = root or new_run_folder(spark, "stream_bars_to_store")
     query = bars_store.start_store_updates(
         spark,
-        _stream_of(spark, tables_dir, VENDOR_BARS),
-        read_table(spark, tables_dir, REFRESH_REQUESTS),
-        read_table(spark, tables_dir, FETCH_BATCHES),
+        *[_stream_of(spark, tables_dir, t) for t in (REFRESH_REQUESTS, FETCH_BATCHES, VENDOR_BARS)],
+        lambda: _refresh_tables(spark, tables_dir),
         _prices(spark, tables_dir),
         f"{run}/store",
-        run,
+        f"{run}/checkpoint",
     )
     run_to_end(query)
     return read_store(spark, f"{run}/store")

@@ -113,6 +113,35 @@ _WINNERS = "_ticker_requests"
 _WINNER = "Ticker STRING, request_id BIGINT, requested_at TIMESTAMP_NTZ"
 
 
+def apply_requests(
+    spark: SparkSession, store_root: str, requests: DataFrame, batches: DataFrame, bars: DataFrame
+) -> None:
+    """Apply ``requests`` to the store, unless a newer request already replaced a ticker.
+
+    Each ticker they fetched takes the rows of its latest request. That request is recorded next to
+    the store, so requests may be applied in any order, and again when more of their bars have landed.
+    """
+    winners_path = f"{store_root.rstrip('/')}/{_WINNERS}"
+    frames = refresh_frames(requests, batches, bars)
+    winners = latest_fetch_per_ticker(requests, frames.fetched).join(
+        requests.select("request_id", "requested_at"), "request_id"
+    )
+    if path_exists(spark, winners_path):
+        # A request that landed late must not undo a newer one applied before it.
+        before = spark.read.schema(_WINNER).parquet(winners_path).groupBy("Ticker").agg(
+            F.max(F.struct("requested_at", "request_id")).alias("_newest")
+        )
+        winners = winners.join(before, "Ticker", "left").where(
+            F.col("_newest").isNull() | (F.struct("requested_at", "request_id") >= F.col("_newest"))
+        ).drop("_newest")
+    winners = stored(winners.select("Ticker", "request_id", "requested_at"), "step_winners")
+    rows = frames.rows.join(winners, ["request_id", "Ticker"], "left_semi")
+    store_io.replace_tickers(
+        spark, store_root, rows.select("Date", "Ticker", "Close"), winners.select("Ticker")
+    )
+    winners.write.mode("append").parquet(winners_path)
+
+
 def replay_refresh_schedule(
     spark: SparkSession,
     store_root: str,
@@ -133,7 +162,6 @@ def replay_refresh_schedule(
     """
     store_io.seed_store(spark, store_root, initial_prices)
     applied_path = f"{store_root.rstrip('/')}/{_APPLIED}"
-    winners_path = f"{store_root.rstrip('/')}/{_WINNERS}"
     pending = requests
     if path_exists(spark, applied_path):
         applied = spark.read.schema("request_id BIGINT").parquet(applied_path)
@@ -148,24 +176,8 @@ def replay_refresh_schedule(
     n_steps = 0 if n_steps is None else int(n_steps) + 1
     for step in range(n_steps):
         ids = stepped.where(F.col("_step") == step).select("request_id")
-        step_requests = requests.join(ids, "request_id", "left_semi")
-        frames = refresh_frames(step_requests, batches, bars)
-        winners = latest_fetch_per_ticker(step_requests, frames.fetched).join(
-            step_requests.select("request_id", "requested_at"), "request_id"
-        )
-        if path_exists(spark, winners_path):
-            # A request that landed late must not undo a newer one applied before it.
-            before = spark.read.schema(_WINNER).parquet(winners_path).groupBy("Ticker").agg(
-                F.max(F.struct("requested_at", "request_id")).alias("_newest")
-            )
-            winners = winners.join(before, "Ticker", "left").where(
-                F.col("_newest").isNull() | (F.struct("requested_at", "request_id") >= F.col("_newest"))
-            ).drop("_newest")
-        winners = stored(winners.select("Ticker", "request_id", "requested_at"), "step_winners")
-        rows = frames.rows.join(winners, ["request_id", "Ticker"], "left_semi")
-        store_io.replace_tickers(
-            spark, store_root, rows.select("Date", "Ticker", "Close"), winners.select("Ticker")
+        apply_requests(
+            spark, store_root, requests.join(ids, "request_id", "left_semi"), batches, bars
         )
-        winners.write.mode("append").parquet(winners_path)
         ids.write.mode("append").parquet(applied_path)
     return store_io.read_store(spark, store_root)

@@ -1,97 +1,77 @@
-"""Keep the price store current while vendor bars arrive as a stream.
+"""Keep the price store current while requests, downloads and their bars land.
 
-Each micro-batch of bars is first appended to an accumulated bars table,
-partitioned by normalised ticker and micro-batch id and written with
-partition overwrite, so a batch replayed after a restart replaces its own copy
-instead of adding a second one. The tickers the batch touched are then
-recomputed from every bar seen so far for those tickers only (a filter on
-the ticker partition column, so other tickers' folders are never read): per
-ticker, the latest request (by requested_at, then request_id) that fetched it
-wins and its refresh rows replace the ticker's store partition. Late bars of an older request therefore never override a
-newer request's rows, and once every bar has arrived the store equals the
-batch replay of all requests.
+The three landed tables are watched as one stream of ids. Each micro-batch finds the requests that
+its rows belong to and applies those again, from the tables as they are by then. A row that lands
+before the rows it belongs to changes nothing yet; the request is applied when the last of them
+lands. The request that last replaced each ticker is recorded next to the store, so late bars of an
+older request never override a newer one's rows, and a micro-batch that is repeated after a restart
+leaves the same store. Once everything has landed the store equals the replay of all requests.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidemark.operators.bars import normalise_symbol
-from tidemark.plans.refresh import latest_fetch_per_ticker, refresh_frames
+from tidemark.plans.refresh import apply_requests
 from tidemark.sources import store as store_io
+from tidemark.sources.tables import stored
 
-_EPOCH = "_epoch"
-_TICKER = "_ticker"
-
+#: Reads the requests, downloads and bars that have landed by the time of the call.
+Landed = Callable[[], tuple[DataFrame, DataFrame, DataFrame]]
 
-def _apply_batch(
-    spark: SparkSession,
-    store_root: str,
-    accumulated_path: str,
-    requests: DataFrame,
-    batches: DataFrame,
-    bar_schema: StructType,
-):
-    symbols = batches.select("batch_id", normalise_symbol(F.col("symbol")).alias(_TICKER))
-    # Partition values are read back with this schema, so a ticker that looks
-    # like a number stays text.
-    accumulated_schema = StructType(
-        list(bar_schema.fields) + [StructField(_TICKER, StringType()), StructField(_EPOCH, LongType())]
-    )
 
-    def apply(new_bars: DataFrame, batch_id: int) -> None:
-        tagged = new_bars.join(symbols, "batch_id")
-        (
-            tagged.withColumn(_EPOCH, F.lit(batch_id).cast("bigint"))
-            # Few files per ticker folder, and a very large ticker still spread
-            # over several tasks.
-            .repartitionByRange(_TICKER, "bar_time")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_TICKER, _EPOCH)
-            .parquet(accumulated_path)
-        )
-        # The distinct tickers of one micro-batch (at most the ticker universe,
-        # never its rows) become a partition filter, so only their folders are
-        # listed and read.
-        touched = [r[_TICKER] for r in tagged.select(_TICKER).distinct().collect()]
-        seen = spark.read.schema(accumulated_schema).parquet(accumulated_path)
-        bars = seen.where(F.col(_TICKER).isin(touched)).drop(_TICKER, _EPOCH)
-        frames = refresh_frames(requests, batches, bars)
-        winners = latest_fetch_per_ticker(requests, frames.fetched)
-        rows = frames.rows.join(winners, ["request_id", "Ticker"], "left_semi")
-        store_io.replace_tickers(
-            spark, store_root, rows.select("Date", "Ticker", "Close"), winners.select("Ticker")
+def _apply_batch(spark: SparkSession, store_root: str, landed: Landed):
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        requests, batches, bars = landed()
+        downloads = changes.where("batch_id IS NOT NULL").select("batch_id").distinct()
+        touched = (
+            batches.join(downloads, "batch_id", "left_semi").select("request_id")
+            .unionByName(changes.where("request_id IS NOT NULL").select("request_id"))
+            .distinct()
         )
+        step = stored(requests.join(touched, "request_id", "left_semi"), "touched_requests")
+        # Bars land download by download, so this range of ids lets the scan skip most older files.
+        ids = batches.join(step.select("request_id"), "request_id", "left_semi").agg(
+            F.min("batch_id").alias("low"), F.max("batch_id").alias("high")
+        ).first()
+        if ids.low is not None:
+            apply_requests(
+                spark, store_root, step, batches, bars.where(F.col("batch_id").between(ids.low, ids.high))
+            )
 
     return apply
 
 
 def start_store_updates(
     spark: SparkSession,
+    requests_stream: DataFrame,
+    batches_stream: DataFrame,
     bars_stream: DataFrame,
-    requests: DataFrame,
-    batches: DataFrame,
+    landed: Landed,
     initial_prices: DataFrame,
     store_root: str,
-    work_root: str,
+    checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start applying arriving bars to the store at ``store_root``.
+    """Start applying what lands to the store at ``store_root``.
 
-    The store is seeded from ``initial_prices`` on first use. ``work_root``
-    holds the checkpoint and the accumulated bars.
+    ``landed`` reads the same three tables, each time anew. The store is seeded from
+    ``initial_prices`` on first use.
     """
     store_io.seed_store(spark, store_root, initial_prices)
-    apply = _apply_batch(
-        spark, store_root, f"{work_root}/bars_seen", requests, batches, bars_stream.schema
+    none = F.lit(None).cast("bigint")
+    changes = (
+        bars_stream.select("batch_id", none.alias("request_id"))
+        .unionByName(batches_stream.select("batch_id", none.alias("request_id")))
+        .unionByName(requests_stream.select(none.alias("batch_id"), "request_id"))
     )
     writer = (
-        bars_stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{work_root}/checkpoint")
+        changes.writeStream.foreachBatch(_apply_batch(spark, store_root, landed))
+        .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
