@@ -63,6 +63,30 @@ def test_a_crowd_of_near_copies_is_one_group(documents):
     assert {r.component_id for r in near_duplicates(documents(rows)).collect()} == {0}
 
 
+def edited_copies(words, copies, changes):
+    """A made-up text and copies of it, each with other words changed."""
+    rng = random.Random(6)
+    rows = [(copies, " ".join(f"w{k}" for k in range(words)))]
+    for i in range(copies):
+        copy = rows[0][1].split()
+        for k in rng.sample(range(words), changes):
+            copy[k] = f"x{i}y{k}"
+        rows.append((i, " ".join(copy)))
+    return rows
+
+
+def test_copies_linked_only_through_their_original_are_one_group(documents):
+    rows = edited_copies(200, 300, 4)
+    assert {tuple(r) for r in near_duplicates(documents(rows)).collect()} == brute_force(rows)
+
+
+def test_a_large_crowd_meets_its_original(documents):
+    rows = edited_copies(500, 2000, 10)
+    original = shingles(rows[0][1])
+    assert all(100 * len(original & s) >= 75 * len(original | s) for s in (shingles(t) for _, t in rows))
+    assert {r.component_id for r in near_duplicates(documents(rows)).collect()} == {0}
+
+
 def test_one_row_of_each_group_stays_with_its_columns(documents):
     docs = documents([(1, "a b c d e f"), (2, "A b c d e f"), (3, None), (None, "a b")])
     kept = without_near_duplicates(docs)

@@ -10,6 +10,11 @@ Copies with equal sets are folded before anything else, and the sorted orders ar
 ranges of whole labels, so neither a text with very many copies nor a crowd of near copies
 meets in one task. Confirmation runs twice: first each document's best candidate, which joins
 crowds into trees, then every candidate that would still join two of them.
+
+Where more documents share the start of a label than have a place beside each other, neighbours
+are not all partners. There every pair of documents from different groups is compared: on
+signatures first, then on full sets. Large crowds are dealt out in blocks, each block meets every
+other, and the documents at a crowd's centre are tried before the rest.
 """
 
 from __future__ import annotations
@@ -31,6 +36,7 @@ NEIGHBOURS = 3  # on either side in each sorted order
 # Share of equal minima below which a pair is not looked up: four deviations under SIMILARITY.
 LEAST_EQUAL = 0.5
 BROADCAST_IDS = 2_000_000  # document ids that a task may hold
+BLOCK = 500  # documents of a crowd that meet another such block in one task
 
 _A = np.random.default_rng(7).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
 _B = np.random.default_rng(8).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64)
@@ -204,6 +210,118 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _apart(block: pa.Table) -> np.ndarray:
+    """Equal minima of each pair of rows that has to be compared here, and 0 for all other pairs.
+
+    Left out are pairs of one group, pairs that look too different, and pairs that also share the
+    start of an earlier tree's label, as they meet there.
+    """
+    signature = tx.utf8(block["signature"])[0].view(">u4").reshape(len(block), -1).astype(np.uint32)
+    own, group = block["own"].to_numpy(), block["component"].to_numpy()
+    left, right = (np.flatnonzero(own == block[k][0].as_py()) for k in "xy")
+    a, b = signature[left], signature[right]
+    equal = np.zeros((len(left), len(right)), np.uint8)
+    for k in range(TREES * DEPTH):
+        equal += a[:, k, None] == b[:, k]
+    equal[(equal < LEAST_EQUAL * TREES * DEPTH) | (group[left, None] == group[right])] = 0
+    for tree in range(block["tree"][0].as_py()):
+        equal[a[:, tree * DEPTH, None] == b[:, tree * DEPTH]] = 0
+    pairs = np.zeros((len(block), len(block)), np.uint8)
+    pairs[np.ix_(left, right)] = equal
+    return np.maximum(pairs, pairs.T)
+
+
+_MEMBER = "tree int, head binary, blocks long, x long, y long, own long, doc_id long, component long, signature binary"
+
+
+def _meet(block: pa.Table) -> pa.Table:
+    """The rows with a partner to be compared with, and how much they are like all their partners."""
+    alike = _apart(block).sum(axis=1, dtype=np.int64)
+    return block.append_column("alike", pa.array(alike)).filter(pa.array(alike > 0))
+
+
+def _link(block: pa.Table) -> pa.Table:
+    """Links between the groups of a block, from the full sets of all pairs that could join two."""
+    pairs = _apart(block)
+    sets, sizes = [], []
+    for batch in block.select(["text"]).combine_chunks().to_batches():
+        for part in tx.slices(batch, "text"):
+            data, bounds = tx.utf8(part.column(0))
+            w = tx.words(data, bounds)
+            values, at = tx.row_sets(*tx.shingles(tx.word_hashes(data, w), w.first, WIDTH), part.num_rows)
+            sets += np.split(values, at[1:-1])
+            sizes.append(np.diff(at))
+    size = np.concatenate(sizes)
+    group, found = block["component"].to_numpy().copy(), []
+    # Central documents first: they join most of the others, which then need no comparison.
+    for row in np.argsort(-pairs.sum(axis=1, dtype=np.int64), kind="stable"):
+        others = np.flatnonzero((pairs[row] > 0) & (group != group[row]))
+        if not len(others):
+            continue
+        values = np.concatenate([sets[k] for k in others])
+        place = np.minimum(np.searchsorted(sets[row], values), size[row] - 1)
+        shared = tx.row_sums(sets[row][place] == values, np.r_[0, np.cumsum(size[others])])
+        linked = others[100 * shared >= SIMILARITY * (size[row] + size[others] - shared)]
+        found += [(row, k) for k in linked]
+        group[np.isin(group, group[linked])] = group[row]
+        pairs[others, row] = 0
+    ids = block["doc_id"].to_numpy()[np.array(found, np.int64).reshape(-1, 2)]
+    return pa.table({"a": ids.min(axis=1), "b": ids.max(axis=1)})
+
+
+def _crowded(profiles: DataFrame, linked: DataFrame) -> DataFrame:
+    """Documents that share the start of a label with more others than they have neighbours, and
+    have a partner of another group there; one row for each pair of blocks in which they do."""
+    grouped = profiles.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component"), "signature",
+        F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"),
+    ).withColumn("head", F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4)))
+    crowds = stored(
+        grouped.groupBy("tree", "head")
+        .agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+        .where((F.col("n") > NEIGHBOURS + 1) & (F.col("least") < F.col("most")))
+        .select("tree", "head", F.ceil(F.col("n") / BLOCK).alias("blocks")),
+        "crowds",
+    )
+    members = (
+        grouped.join(broadcast_if_small(crowds, BROADCAST_IDS // 4), ["tree", "head"])
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
+        .select(*(c.split()[0] for c in _MEMBER.split(", ")))
+    )
+    return members.groupBy("tree", "head", "x", "y").applyInArrow(_meet, _MEMBER + ", alike long")
+
+
+def crowd_links(profiles: DataFrame, docs: DataFrame, links: DataFrame) -> DataFrame:
+    """``links`` and those that still join two of their groups within a crowd."""
+    texts = before = None
+    while True:
+        linked = stored(components(links), "linked")
+        met = stored(_crowded(profiles, linked), "crowded")
+        if texts is None:
+            ids = stored(met.select("doc_id").distinct(), "crowded_ids")
+            texts = stored(docs.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_semi"), "crowded_texts")
+        # A crowd of several blocks is first compared with its most central document, as long as
+        # that joins most of what is left.
+        wide = met.where("blocks > 1")
+        rows = wide.count()
+        if not rows or before is not None and 2 * rows > before:
+            break
+        before = rows
+        centres = (
+            wide.groupBy("tree", "head", "doc_id").agg(F.sum("alike").alias("alike"))
+            .groupBy("tree", "head").agg(F.max_by("doc_id", F.struct("alike", "doc_id")).alias("centre"))
+        )
+        pairs = (
+            wide.join(centres, ["tree", "head"]).where("doc_id <> centre")
+            .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+        )
+        links = stored(links.union(confirmed(pairs, texts)), "confirmed")
+    blocks = met.join(texts, "doc_id").groupBy("tree", "head", "x", "y")
+    return links.union(blocks.applyInArrow(_link, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -219,7 +337,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "set_a", "set_b"]
     classes = stored(profiles.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "classes")
     firsts = broadcast_if_small(classes.select(F.col("first_id").alias("doc_id")), BROADCAST_IDS)
-    pairs = stored(candidates(profiles.join(firsts, "doc_id", "left_semi")), "candidates")
+    distinct = profiles.join(firsts, "doc_id", "left_semi")
+    pairs = stored(candidates(distinct), "candidates")
     # Texts are fetched once, for documents with a candidate only.
     paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
     texts = stored(docs.join(broadcast_if_small(paired, BROADCAST_IDS), "doc_id", "left_semi"), "texts")
@@ -231,7 +350,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs.join(of_a, "a", "left").join(of_b, "b", "left")
         .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     )
-    linked = components(strong.union(confirmed(apart, texts)))
+    links = stored(strong.select("a", "b").union(confirmed(apart, texts)), "confirmed")
+    linked = components(crowd_links(distinct.select("doc_id", "signature"), docs, links))
     groups = classes.join(linked, F.col("first_id") == F.col("id"), "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id")
     )
