@@ -165,3 +165,23 @@ def test_article_without_its_surroundings(spark):
     got = sorted((r.page_id, r.text, r.n_chars) for r in extraction.extract_text(pages).collect())
     text = "Tide & time The water rose fast that night. It fell again, slowly, by the morning."
     assert got == [(1, text, len(text))] * 2 + [(2, "", 0), (3, "", 0), (4, "", 0)]
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<svg class="icon" />', "<svg/>", "<svg><title>Icon</title><g><path d='M0'/></g></svg>", "<button>Share", "<button><div>Share</div></button>",
+        "<select><option>One<option>Two</select>", "<noscript><p>Switch it on</p></noscript>", "<template><div><p>Row</p></div></template>",
+        '<iframe src="a" />', "<script src=/a/>var a = '<p>';</script>", "<div><button class=share>Share</div>",
+    ],
+)
+def test_unread_elements_end_where_they_should(markup):
+    assert [b[0] for b in extraction.blocks(f"<article><p>Before</p>{markup}<p>After <b>it</b></p></article><p>End")] == ["Before", "After it", "End"]
+
+
+def test_unread_elements_do_not_split_a_paragraph():
+    assert [b[0] for b in extraction.blocks("<p>One <svg><g><path d=a /></g></svg>two <button>x</button>three")] == ["One two three"]
+
+
+def test_elements_named_like_unread_ones_are_read():
+    assert [b[0] for b in extraction.blocks("<button-bar>One</button-bar><title-card>Two</title-card><p>Three")] == ["One", "Two", "Three"]

@@ -26,7 +26,8 @@ TRAINING_PAGES = 300  # pages of the corpus brought to the driver at most
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
-    r"""|<(script|style|title|textarea|noscript|template|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"""
+    # Elements without markup inside; one that closes itself is empty.
+    r"""|<(script|style|title|textarea|iframe)(?=[\s/>])(?:/>|(?:(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:(?<=[\s"']/)>|>.*?(?:</\1\s*>|\Z)))"""
     r"""|<(/?)([a-z][a-z0-9-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"""|<[a-z/!?][^>]*+(?:>|\Z)""",
     re.S | re.I,
@@ -35,6 +36,10 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSES_ITSELF = {"p": "p", "li": "li", "dd": "dd", "dt": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
+# Elements whose text is left out. The first three hold no paragraphs: one that starts inside shows that the end tag is missing.
+_UNREAD = frozenset("svg button select noscript template".split())
+_SHORT = frozenset("svg button select".split())
+_ENDS_SHORT = frozenset("p h1 h2 h3 h4 h5 h6 article main section blockquote pre table ul ol button".split())
 _IN_PARAGRAPH = frozenset(_INLINE | _VOID - {"hr"})
 
 # Ancestor features: tags, then words in the names of an element.
@@ -50,6 +55,7 @@ _WORDS = [
 ]
 _ARTICLE, _LINK = 1 << 5, 1 << 11
 _BITS = 16
+_HIDDEN = 1 << _BITS  # inside an unread element; not a feature
 FEATURES = _BITS + 9
 
 _SENTENCE = "The river rose over night, and by morning the lower fields stood under water."
@@ -82,7 +88,13 @@ def blocks(html: str) -> list[tuple[str, int, float, bool]]:
         texts.clear()
         linked = 0
 
+    def show() -> None:
+        while stack[-1][1] & _HIDDEN:
+            stack.pop()
+
     def leave(depth: int) -> None:
+        while len(stack) > depth and stack[-1][1] & _HIDDEN:
+            stack.pop()
         # Inline elements that are still open end with the block around them.
         if any(name not in _INLINE for name, *_ in stack[depth:]):
             close()
@@ -90,7 +102,7 @@ def blocks(html: str) -> list[tuple[str, int, float, bool]]:
 
     at = 0
     for token in _TOKEN.finditer(html):
-        if token.start() > at:
+        if token.start() > at and not stack[-1][1] & _HIDDEN:
             text = html[at : token.start()]
             texts.append(text)
             if stack[-1][1] & _LINK:
@@ -106,6 +118,15 @@ def blocks(html: str) -> list[tuple[str, int, float, bool]]:
                     leave(depth)
                     break
             continue
+        if stack[-1][1] & _HIDDEN and name in _ENDS_SHORT:
+            inside = [own for own, mask, _ in stack if mask & _HIDDEN]
+            if inside[0] in _SHORT and "foreignobject" not in inside:
+                show()
+        _, mask, marked = stack[-1]
+        if mask & _HIDDEN or name in _UNREAD:
+            if name not in _VOID and not token[4].endswith("/"):
+                stack.append((name, mask | _HIDDEN, marked))
+            continue
         if name == "br":
             texts.append(" ")
             continue
@@ -131,8 +152,9 @@ def blocks(html: str) -> list[tuple[str, int, float, bool]]:
                     if words.search(named):
                         mask |= 1 << bit
         stack.append((name, mask, marked or name == "main-text"))
-    if at < len(html):
+    if at < len(html) and not stack[-1][1] & _HIDDEN:
         texts.append(html[at:])
+    show()
     close()
     return out
 
