@@ -185,3 +185,12 @@ def test_unread_elements_do_not_split_a_paragraph():
 
 def test_elements_named_like_unread_ones_are_read():
     assert [b[0] for b in extraction.blocks("<button-bar>One</button-bar><title-card>Two</title-card><p>Three")] == ["One", "Two", "Three"]
+
+
+def test_training_sees_whole_pages(spark, monkeypatch):
+    # A made-up page whose article goes on for 300 paragraphs.
+    page = "<article>" + "<p>The water rose.</p>" * 300 + "</article><footer>End</footer>"
+    seen = []
+    monkeypatch.setattr(extraction, "fit", lambda pages: seen.extend(len(labels) for _, labels in pages))
+    extraction.train(spark.createDataFrame([(page,)], "html string"))
+    assert max(seen) == 301

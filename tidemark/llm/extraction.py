@@ -179,28 +179,34 @@ def fit(pages: list[tuple[np.ndarray, np.ndarray]], steps: int = 400, rate: floa
     Climbs the regularised log likelihood of the labelled pages by its exact gradient, from forward
     and backward sums over all pages at once.
     """
-    longest, n = max(len(y) for _, y in pages), len(pages)
-    x, y, there = np.zeros((longest, n, FEATURES)), np.zeros((longest, n), int), np.zeros((longest, n), bool)
-    for k, (own, labels) in enumerate(pages):
-        x[: len(labels), k], y[: len(labels), k], there[: len(labels), k] = own, labels, True
-    pairs = there[1:]
-    seen = np.array([[((y[:-1] == a) & (y[1:] == b) & pairs).sum() for b in (0, 1)] for a in (0, 1)], float)
+    pages = sorted(pages, key=lambda page: -len(page[1]))
+    size, n = np.array([len(y) for _, y in pages]), len(pages)
+    # All first blocks, then all second ones and so on, each in the order of the pages: no page is padded.
+    place, page = np.concatenate([np.arange(k) for k in size]), np.repeat(np.arange(n), size)
+    order = np.lexsort((page, place))
+    place, page = place[order], page[order]
+    x, y = np.concatenate([own for own, _ in pages])[order], np.concatenate([labels for _, labels in pages])[order]
+    count = np.bincount(place)
+    start = np.r_[0, np.cumsum(count)]
+    later = slice(n, None)
+    earlier = start[place[later] - 1] + page[later]
+    seen = np.bincount(2 * y[earlier] + y[later], minlength=4).reshape(2, 2).astype(float)
+    # For each step along the pages, the blocks there and those before them.
+    walk = [(slice(start[k], start[k + 1]), slice(start[k - 1], start[k - 1] + count[k])) for k in range(1, len(count))]
     w, t = np.zeros(FEATURES), np.zeros((2, 2))
     mean, spread = np.zeros(FEATURES + 4), np.zeros(FEATURES + 4)
     for step in range(1, steps + 1):
-        emit = np.stack([np.zeros((longest, n)), x @ w], axis=2)
-        forward, backward = emit.copy(), np.zeros((longest, n, 2))
-        for k in range(1, longest):
-            onward = np.logaddexp(forward[k - 1, :, :1] + t[0], forward[k - 1, :, 1:] + t[1]) + emit[k]
-            forward[k] = np.where(there[k][:, None], onward, forward[k - 1])
-        for k in range(longest - 2, -1, -1):
-            ahead = emit[k + 1] + backward[k + 1]
-            back = np.logaddexp(ahead[:, :1] + t[:, 0], ahead[:, 1:] + t[:, 1])
-            backward[k] = np.where(there[k + 1][:, None], back, 0)
-        whole = np.logaddexp(forward[-1, :, 0], forward[-1, :, 1])
-        p = np.exp(forward[:, :, 1] + backward[:, :, 1] - whole) * there
-        steps_p = np.exp(forward[:-1, :, :, None] + t + (emit[1:] + backward[1:])[:, :, None, :] - whole[None, :, None, None]) * pairs[:, :, None, None]
-        slope = np.r_[np.tensordot((y - p) * there, x, 2), (seen - steps_p.sum((0, 1))).ravel()] / n - shrink * np.r_[w, t.ravel()]
+        emit = np.stack([np.zeros(len(x)), x @ w], axis=1)
+        forward, backward = emit.copy(), np.zeros((len(x), 2))
+        for here, before in walk:
+            forward[here] += np.logaddexp(forward[before, :1] + t[0], forward[before, 1:] + t[1])
+        for here, before in reversed(walk):
+            ahead = emit[here] + backward[here]
+            backward[before] = np.logaddexp(ahead[:, :1] + t[:, 0], ahead[:, 1:] + t[:, 1])
+        whole = np.logaddexp(*(forward[:n] + backward[:n]).T)[page]
+        p = np.exp(forward[:, 1] + backward[:, 1] - whole)
+        steps_p = np.exp(forward[earlier][:, :, None] + t + (emit + backward)[later, None, :] - whole[later, None, None])
+        slope = np.r_[(y - p) @ x, (seen - steps_p.sum(0)).ravel()] / n - shrink * np.r_[w, t.ravel()]
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         w, t = w + move[:FEATURES], t + move[FEATURES:].reshape(2, 2)
@@ -235,7 +241,7 @@ def train(pages: DataFrame, rows: int = TRAINING_PAGES) -> tuple[np.ndarray, np.
     chosen = [r.order for r in marked.select("order").distinct().orderBy("order").limit(rows).collect()]
     sample = marked.where(F.col("order") <= chosen[-1]).groupBy("order").agg(F.min("html").alias("html")).collect() if chosen else []
     for k, row in enumerate(sorted(sample, key=lambda r: r.order)):
-        found = blocks(row.html)[:200]
+        found = blocks(row.html)
         # Inside the article, what its own names call a menu, an advert, a form or comments is not text.
         aside = 1 << 0 | 1 << 2 | 1 << 3 | 1 << 4 | 1 << 12 | 1 << 13 | 1 << 14
         labels = np.array([bool(b[1] & _ARTICLE) and not b[1] & aside for b in found], int)
