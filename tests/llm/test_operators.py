@@ -109,6 +109,16 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in identify_language(docs.where("lang is null")).collect()} == {"und"}
 
 
+def test_rare_scripts_are_told_apart(spark):
+    # Made-up texts: two languages in one script, far fewer than those in another with many symbols.
+    rng = random.Random(8)
+    common = "".join(chr(k) for k in range(32, 127))
+    words = {"en": ["".join(rng.choices(common, k=5)) for _ in range(400)], "ru": ["вода", "река", "поле"], "uk": ["ґїжї", "щіль", "єюцї"]}
+    rows = [(k, lang, " ".join(rng.choices(words[lang], k=400 if lang == "en" else 20))) for k, lang in enumerate((["en"] * 8 + ["ru", "uk"]) * 20)]
+    got = identify_language(spark.createDataFrame(rows, "doc_id long, lang string, text string")).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {k: lang for k, lang, _ in rows}
+
+
 def test_monotonic_trees_never_rise_along_a_fault():
     rng = np.random.default_rng(6)
     x = rng.random((2000, 2))

@@ -3,17 +3,18 @@
 Each language has a context tree of its training texts: how often each byte followed each run of up
 to ``ORDER`` bytes. A byte costs its share after the longest context that has been seen with it;
 every longer context that was seen without it adds the cost of its escape. The statistics are
-frozen after training, so all code lengths fit in one table per language and a text's exact
-code length is a sum of look-ups. The language that codes a text shortest wins.
+frozen after training, so a text's exact code length is a sum of look-ups. The language that codes a
+text shortest wins.
 
-The commonest ``SYMBOLS - 1`` bytes have a symbol of their own, A to Z counting as a to z; all others share
-the last one, which costs every language the same.
+All byte values count, A to Z as a to z. Only runs that occur in the training texts are stored, as
+sorted keys.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,112 +23,109 @@ from tidemark.llm.quality import id_remainder
 from tidemark.sources.tables import read_table
 
 ORDER = 3
-SYMBOLS = 48
 UNKNOWN = "und"
 
 
-def _count_bytes(batches):
-    total = np.zeros(256, np.int64)
-    for batch in batches:
-        for part in tx.slices(batch, "text"):
-            total += np.bincount(tx.LOWER[tx.utf8(part.column(0))[0]], minlength=256)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256, dtype=np.int32)), pa.array(total)], ["byte", "n"])
-
-
-def byte_symbols(texts: DataFrame, symbols: int = SYMBOLS) -> np.ndarray:
-    """The symbol of each byte value, by falling frequency in all ``text``."""
-    counts = texts.select("text").mapInArrow(_count_bytes, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n"))
-    ranked = [r.byte for r in counts.where("n > 0").orderBy(F.desc("n"), "byte").limit(symbols - 1).collect()]
-    table = np.full(256, symbols - 1, np.uint8)
-    table[ranked] = np.arange(len(ranked))
-    table[65:91] = table[97:123]
-    return table
-
-
-def _grams(data: np.ndarray, bounds: np.ndarray, table: np.ndarray, symbols: int) -> np.ndarray:
+def _grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each byte, itself after the ``ORDER`` bytes before it as one number.
 
     Before a text stand spaces, so its first bytes are coded like those of a word.
     """
-    own = table[data].astype(np.int32)
+    own = tx.LOWER[data].astype(np.uint32)
     code = own.copy()
-    space = int(table[32])
     start, size = bounds[:-1], np.diff(bounds)
     for k in range(1, ORDER + 1):
-        before = np.full(len(data), space, np.int32)
+        before = np.full(len(data), 32, np.uint32)
         before[k:] = own[:-k]
         for j in range(k):  # the first bytes of a text look back beyond its start
-            before[start[size > j] + j] = space
-        code += before * symbols**k
+            before[start[size > j] + j] = 32
+        code |= before << np.uint32(8 * k)
     return code
 
 
-def _count_grams(table: np.ndarray, symbols: int):
-    def count(batches):
-        counts: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for part in tx.slices(batch, "text"):
-                languages = part.column(0).to_pylist()
-                data, bounds = tx.utf8(part.column(1))
-                code = _grams(data, bounds, table, symbols)
-                for language in dict.fromkeys(languages):
-                    own = np.repeat(np.array([x == language for x in languages]), np.diff(bounds))
-                    total = counts.setdefault(language, np.zeros(symbols ** (ORDER + 1), np.int32))
-                    total += np.bincount(code[own], minlength=len(total)).astype(np.int32)
-        for language, total in counts.items():
-            seen = np.flatnonzero(total)
-            for k in range(0, len(seen), 50_000):
-                at = seen[k : k + 50_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(at)), pa.array(at.astype(np.int32)), pa.array(total[at].astype(np.int64))], ["lang", "gram", "n"]
-                )
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key in order, with the sum of its counts."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
-    return count
 
-
-def _costs(counts: np.ndarray) -> np.ndarray:
-    """Log probability of each byte after each full context, from the counts ``[context..., byte]``."""
-    symbols = counts.shape[-1]
-    score = np.full(symbols, -np.log(symbols), np.float64)
+def _count_grams(batches):
+    counts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for part in tx.slices(batch, "text"):
+            languages = part.column(0).to_pylist()
+            data, bounds = tx.utf8(part.column(1))
+            code = _grams(data, bounds)
+            for language in dict.fromkeys(languages):
+                own = np.repeat(np.array([x == language for x in languages]), np.diff(bounds))
+                found = np.unique(code[own], return_counts=True)
+                if language in counts:
+                    found = _summed(*(np.concatenate(both) for both in zip(counts[language], found)))
+                counts[language] = found
+    for language, (keys, n) in counts.items():
+        for k in range(0, len(keys), 50_000):
+            at = slice(k, k + 50_000)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([language] * len(keys[at])), pa.array(keys[at].astype(np.int64)), pa.array(n[at].astype(np.int64))], ["lang", "gram", "n"]
+            )
+
+
+def _tree(keys: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """For contexts of 0 to ``ORDER`` bytes: the runs seen and the log share of their last byte, the
+    contexts seen and the log share of their escape."""
+    levels = []
     for order in range(ORDER + 1):
-        seen = counts.sum(axis=tuple(range(ORDER - order))).astype(np.float64)
-        total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            share = np.log(seen) - np.log(total + kinds)
-            escape = np.where(total > 0, np.log(kinds) - np.log(total + kinds), 0)
-        score = np.where(seen > 0, share, escape + score)
+        seen, n = _summed(keys & np.uint32((1 << 8 * (order + 1)) - 1), counts)
+        contexts, first, kinds = np.unique(seen >> np.uint32(8), return_index=True, return_counts=True)
+        whole = np.log(np.add.reduceat(n, first) + kinds)
+        share = np.log(n) - np.repeat(whole, kinds)
+        levels.append((seen, share.astype(np.float32), contexts, (np.log(kinds) - whole).astype(np.float32)))
+    return levels
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each wanted key is there, and its value."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return keys[at] == wanted, values[at]
+
+
+def _costs(tree: list[tuple[np.ndarray, ...]], codes: np.ndarray) -> np.ndarray:
+    """Log probability of each code's last byte after the bytes before it."""
+    score = np.full(len(codes), -np.log(256))
+    for order, (seen, share, contexts, escape) in enumerate(tree):
+        own = codes & np.uint32((1 << 8 * (order + 1)) - 1)
+        known, value = _look_up(seen, share, own)
+        entered, cost = _look_up(contexts, escape, own >> np.uint32(8))
+        score = np.where(known, value, np.where(entered, cost, 0) + score)
     return score
 
 
-def fit(texts: DataFrame, symbols: int = SYMBOLS) -> tuple[np.ndarray, list[str], np.ndarray]:
+def fit(texts: DataFrame) -> tuple[list[str], list[list[tuple[np.ndarray, ...]]]]:
     """Count ``lang, text`` over all rows; null languages and texts are left out.
 
-    Returns the byte symbols, the languages in order and their cost tables. The tables' size is
-    set by ``symbols`` and the number of languages, not by the texts.
+    Returns the languages in order and their context trees, whose size is set by the different runs of
+    ``ORDER + 1`` bytes, not by the length of the texts.
     """
     texts = texts.where("lang is not null and text is not null").select("lang", "text")
-    table = byte_symbols(texts, symbols)
-    grams = texts.mapInArrow(_count_grams(table, symbols), "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    # At most one row for each language and cell of its table.
-    found = grams.toArrow()
-    languages = sorted(set(found["lang"].unique().to_pylist()))
-    costs = np.zeros((len(languages), symbols ** (ORDER + 1)), np.float16)
-    which, gram, n = found["lang"].to_pandas().to_numpy(), found["gram"].to_numpy(), found["n"].to_numpy()
-    for k, language in enumerate(languages):
-        counts = np.zeros(symbols ** (ORDER + 1), np.int64)
-        counts[gram[which == language]] = n[which == language]
-        costs[k] = _costs(counts.reshape((symbols,) * (ORDER + 1))).ravel()
-    return table, languages, costs
-
-
-def _predict(model, symbols: int):
+    found = texts.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(found["lang"].unique().to_pylist())
+    trees = []
+    for language in languages:
+        own = found.filter(pc.equal(found["lang"], language))
+        trees.append(_tree(own["gram"].to_numpy().astype(np.uint32), own["n"].to_numpy()))
+    return languages, trees
+
+
+def _predict(model):
     def predict(batches):
-        table, languages, costs = model.value
+        languages, trees = model.value
         for batch in batches:
             for part in tx.slices(batch, "text"):
                 data, bounds = tx.utf8(part.column(2))
-                code = _grams(data, bounds, table, symbols)
-                length = np.stack([tx.row_sums(cost[code].astype(np.float32), bounds) for cost in costs], axis=1)
+                codes, place = np.unique(_grams(data, bounds), return_inverse=True)
+                length = np.stack([tx.row_sums(_costs(tree, codes)[place], bounds) for tree in trees], axis=1)
                 best = length.argmax(1)
                 score = 1 / np.exp(length - length.max(1, keepdims=True)).sum(1)
                 known = part.column(1).to_numpy(zero_copy_only=False)
@@ -148,14 +146,14 @@ def identify_language(docs: DataFrame, divisor: int = 5, held_out: int = 0) -> D
     or have no letters, and all texts if no row has a language, are ``und`` with score 0.
     """
     apart = id_remainder(divisor) == held_out
-    table, languages, costs = fit(docs.where(~apart))
+    languages, trees = fit(docs.where(~apart))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(languages))
     if not languages:
-        languages, costs = [UNKNOWN], np.zeros((1, SYMBOLS ** (ORDER + 1)), np.float16)
-    model = docs.sparkSession.sparkContext.broadcast((table, languages, costs))
+        languages, trees = [UNKNOWN], [[]]
+    model = docs.sparkSession.sparkContext.broadcast((languages, trees))
     return (
         docs.select(F.col("doc_id").cast("long"), lettered.alias("lettered"), "text")
-        .mapInArrow(_predict(model, SYMBOLS), "doc_id long, lang_pred string, score double")
+        .mapInArrow(_predict(model), "doc_id long, lang_pred string, score double")
         .select("doc_id", apart.alias("held_out"), "lang_pred", "score")
     )
 
