@@ -81,6 +81,15 @@ def test_packing_returns_every_text(spark, tmp_path):
     assert len({r.row_id for r in packed}) == len(packed)
 
 
+def test_packing_keeps_texts_without_an_id(spark, tmp_path):
+    path = tmp_path / "made_up.tiktoken"
+    path.write_bytes(b"".join(base64.b64encode(bytes([b])) + b" %d\n" % b for b in range(256)))
+    docs = spark.createDataFrame([(None, "ab"), (7, "c")], "doc_id long, text string").coalesce(1)
+    (row,) = packing.pack_tokens(docs, str(path), room=8).collect()
+    ids = np.frombuffer(row.input_ids, "<u2").tolist()
+    assert {doc: ids[a:b] for doc, a, b in zip(row.doc_ids, row.cu_seqlens, row.cu_seqlens[1:])} == {None: [97, 98, 256], 7: [99, 256]}
+
+
 def test_best_fit_takes_the_fullest_row_with_room():
     rows = packing.best_fit(np.array([6, 5, 4, 3, 2, 10]), 10)
     assert sorted(map(sorted, rows)) == [[0, 2], [1, 3, 4], [5]]

@@ -114,7 +114,7 @@ def _packer(ranks, room: int, block: int):
         ids, lengths, docs = array("i"), [], []
 
         def close():
-            packed = _pack(np.frombuffer(ids, np.int32), np.r_[0, np.cumsum(lengths)], np.array(docs), row, room, end)
+            packed = _pack(np.frombuffer(ids, np.int32), np.r_[0, np.cumsum(lengths)], np.array(docs, object), row, room, end)
             return [packed.slice(k, 256) for k in range(0, packed.num_rows, 256)]
 
         for batch in batches:
@@ -138,19 +138,19 @@ def _packer(ranks, room: int, block: int):
 def pack_tokens(docs: DataFrame, vocabulary_file: str, room: int = ROW, block: int = BLOCK) -> DataFrame:
     """Rows of ``room`` token ids holding every document whole.
 
-    ``docs`` has ``doc_id, text``; other columns are ignored and rows with a null id left out. Each row has
+    ``docs`` has ``doc_id, text``; other columns are ignored. Each row has
 
     - ``input_ids``: ``room`` little-endian unsigned ids (2 bytes each; 4 if ids or rows need it), filled
       up with the end token; the end token's id is the vocabulary's size.
     - ``position_ids``: alike, counting from 0 again at each piece.
     - ``cu_seqlens``: bounds of the pieces, 0 first; ``n_tokens`` is the last.
-    - ``doc_ids`` and ``parts``: which document each piece is from, and its number in it.
+    - ``doc_ids`` and ``parts``: which document each piece is from (null if it has no id), and its number in it.
 
     A document's parts in order are its ids and one end token; null and empty texts are that token
     alone. Rows come from texts that lie near each other in the input; nothing is shuffled.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary_file))
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_packer(ranks, room, block), _PACKED)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packer(ranks, room, block), _PACKED)
 
 
 def default_vocabulary(tokenizers: str | None = None) -> str:
