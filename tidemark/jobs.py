@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import month_label, parse_created
-from tidemark.operators import approx, counts, report, series
+from tidemark.operators import approx, counts, lifecycle, report, series
 from tidemark.operators import bars as bar_ops
 from tidemark.plans import price_report, refresh
 from tidemark.sources import price_store, snapshots
@@ -29,6 +29,7 @@ from tidemark.sources.tables import (
     VENDOR_BARS,
     new_run_folder,
     read_table,
+    stored,
 )
 
 # ---------------------------------------------------------------- inputs
@@ -61,12 +62,16 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.clean_requests(req.scan_requests(raw))
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned rows of the current version of each request; only report fields are merged."""
+def _current(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned rows of the current version of each request; only report fields and ``keep`` are merged."""
     raw = read_table(spark, tables_dir, SERVICE_REQUESTS).select(
-        "unique_key", "exported_at", "created_date", "complaint_type", "borough", "status"
+        "unique_key", "exported_at", "created_date", "complaint_type", "borough", "status", *keep
     )
-    return req.clean_requests(req.scan_requests(req.merge_request_exports(raw)))
+    return req.clean_requests(req.scan_requests(req.merge_request_exports(raw)), keep)
+
+
+def _closings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.with_closing_time(_current(spark, tables_dir, ("closed_date",)))
 
 
 def _notebook(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,6 +148,12 @@ def lookback_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.lookback_summary(_series_input(spark, tables_dir), months=3)
 
 
+def market_beta(spark: SparkSession, tables_dir: str, index: str = "ZIDX") -> DataFrame:
+    """How strongly and how closely each ticker's daily returns follow the index's."""
+    metrics = series.price_metrics(_series_input(spark, tables_dir)).select("Date", "Ticker", "Pct_Change")
+    return series.market_beta(stored(metrics, "returns"), index)
+
+
 # ---------------------------------------------------------------- report tables
 
 
@@ -421,6 +432,23 @@ def request_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.count_by(_current(spark, tables_dir), "Month", "Status")
 
 
+def request_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which status each request had, from when and until when."""
+    exports = read_table(spark, tables_dir, SERVICE_REQUESTS).select("unique_key", "exported_at", "status")
+    return lifecycle.request_status_history(req.scan_requests(exports))
+
+
+def month_end_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests opened, closed and still open at the end of each month."""
+    return lifecycle.month_end_backlog(_closings(spark, tables_dir))
+
+
+def response_times_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many requests of each complaint type were closed, and the median hours that took."""
+    requests = stored(_closings(spark, tables_dir).select("Complaint_Type", "Created_Date", "Closed_Date"), "closings")
+    return lifecycle.response_times_by_type(requests)
+
+
 def approx_top_complaint_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated five most frequent types from a bounded-memory sketch."""
     return approx.approx_top_k(_clean(spark, tables_dir), "Complaint_Type", k=5)

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.parse import month_label
+from tidemark.functions.parse import fail_if, month_label
 from tidemark.operators.sequence import DEFAULT_BUCKET_ROWS, Frames, grouped_trailing_windows, with_positions
 
 SHORT_WINDOW = 10
@@ -210,6 +210,32 @@ def lookback_summary(prices: DataFrame, months: int = 3) -> DataFrame:
     return ticker_summary(trailing_period(prices, months))
 
 
+def market_beta(metrics: DataFrame, index: str) -> DataFrame:
+    """How each ticker's daily returns follow those of the ``index`` ticker: Days, Beta and Correlation.
+
+    ``metrics`` has Date, Ticker and Pct_Change. A ticker's rows are paired with the index's row of the same
+    date, where both have a return. Beta is the covariance over the index's variance. Both figures are NULL
+    under two pairs or if the index's returns in them are all equal, Correlation also if the ticker's are.
+    Fails if the index has two rows on one date.
+    """
+    market = metrics.where(F.col("Ticker") == index).groupBy("Date").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("Pct_Change").alias("_market")
+    )
+    market = market.where(fail_if(F.col("_n") > 1, f"the index {index} repeats a date")).drop("_n")
+    own, other = F.when(F.col("_market").isNotNull(), F.col("Pct_Change")), F.when(F.col("Pct_Change").isNotNull(), F.col("_market"))
+    paired = metrics.select("Date", "Ticker", "Pct_Change").join(market, "Date", "left").select("Ticker", own.alias("x"), other.alias("y"))
+    moments = paired.groupBy("Ticker").agg(
+        F.count("x").alias("Days"),
+        (F.min("x") < F.max("x")).alias("_moves"), (F.min("y") < F.max("y")).alias("_market_moves"),
+        F.covar_pop("x", "y").alias("_cov"), F.var_pop("x").alias("_own_var"), F.var_pop("y").alias("_var"),
+    )
+    return moments.select(
+        "Ticker", "Days",
+        F.when(F.col("_market_moves"), F.try_divide("_cov", "_var")).alias("Beta"),
+        F.when(F.col("_market_moves") & F.col("_moves"), F.try_divide("_cov", F.sqrt("_own_var") * F.sqrt("_var"))).alias("Correlation"),
+    )
+
+
 def duplicate_price_keys(prices: DataFrame) -> DataFrame:
     """(Ticker, Date) pairs that occur more than once, with their row count n."""
     counts = prices.groupBy("Ticker", "Date").agg(F.count(F.lit(1)).alias("n"))
