@@ -16,8 +16,9 @@ from tidemark.functions.parse import month_label, parse_created
 from tidemark.operators import approx, counts, lifecycle, report, series
 from tidemark.operators import bars as bar_ops
 from tidemark.plans import price_report, refresh
-from tidemark.sources import price_store, snapshots
+from tidemark.sources import csv_folder, price_store, snapshots
 from tidemark.sources import requests as req
+from tidemark.sources import store as store_io
 from tidemark.sources.tables import (
     FETCH_BATCHES,
     NOTEBOOK_FILES,
@@ -30,6 +31,7 @@ from tidemark.sources.tables import (
     new_run_folder,
     read_table,
     stored,
+    temporary_tables,
 )
 
 # ---------------------------------------------------------------- inputs
@@ -207,14 +209,27 @@ def format_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_price_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild every report table from the store; returns the ticker summary."""
     root = f"{root or new_run_folder(spark, 'build_price_report')}/report"
-    return price_report.build_price_report(spark, _series_input(spark, tables_dir), root)
+    with temporary_tables(spark):
+        return price_report.build_price_report(spark, _series_input(spark, tables_dir), root)
+
+
+def report_from_csv_folder(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Build every report table from a folder of price CSV files; returns the ticker summary.
+
+    Each file is read by its own header. Files without the needed columns, in sub-folders or of another kind are skipped.
+    """
+    root = f"{root or new_run_folder(spark, 'report_from_csv_folder')}/report"
+    with temporary_tables(spark):
+        files, lines = csv_folder.land_price_folder(spark, folder)
+        return price_report.build_price_report(spark, price_store.scan_price_dir(files, lines, with_source=True), root)
 
 
 def notebook_price_overview(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Strict load, then preview, pivot and min-history ranking; returns the ranking."""
     strict = _notebook(spark, tables_dir)
     root = f"{root or new_run_folder(spark, 'notebook_price_overview')}/overview"
-    return price_report.notebook_price_overview(spark, strict, root).ranking
+    with temporary_tables(spark):
+        return price_report.notebook_price_overview(spark, strict, root).ranking
 
 
 # ---------------------------------------------------------------- refresh
@@ -299,7 +314,12 @@ def refresh_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_bars_to_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The store after the latest request replaced its fetched tickers."""
-    run = root or new_run_folder(spark, "fetch_bars_to_store")
+    with temporary_tables(spark):
+        return _refresh_store(spark, tables_dir, root or new_run_folder(spark, "fetch_bars_to_store"))
+
+
+def _refresh_store(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """Apply the latest request to the store under ``run`` and list the tickers it got no bars for."""
     result = refresh.fetch_bars_to_store(
         spark, f"{run}/store", _prices(spark, tables_dir), *_refresh_tables(spark, tables_dir)
     )
@@ -317,20 +337,34 @@ def _report_missing(spark: SparkSession, run: str, missing: DataFrame) -> None:
 def refresh_and_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the store from the latest request, rebuild the report; returns the summary."""
     run = root or new_run_folder(spark, "refresh_and_build")
-    result, summary = refresh.refresh_and_build(
-        spark, f"{run}/store", f"{run}/report", _prices(spark, tables_dir),
-        *_refresh_tables(spark, tables_dir),
-    )
-    _report_missing(spark, run, result.missing)
-    return summary
+    with temporary_tables(spark):
+        store = _refresh_store(spark, tables_dir, run)
+        return price_report.build_price_report(spark, store, f"{run}/report")
+
+
+def report_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """What the scheduled refresh changed in the published report: closes, returns and ranks before and after.
+
+    The report of the store as it stands is published first and replaced by that of the refreshed store. If the
+    second one fails, the first stays in force.
+    """
+    run = root or new_run_folder(spark, "report_changes")
+    store, report_root = f"{run}/store", f"{run}/report"
+    with temporary_tables(spark):
+        store_io.seed_store(spark, store, _prices(spark, tables_dir))
+        price_report.build_price_report(spark, store_io.read_store(spark, store), report_root)
+        before = snapshots.current_version(spark, report_root)
+        refresh_and_build(spark, tables_dir, run)
+        return price_report.compare_reports(spark, report_root, before, snapshots.current_version(spark, report_root))
 
 
 def replay_refresh_schedule(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The store after applying every refresh request in time order."""
     root = f"{root or new_run_folder(spark, 'replay_refresh_schedule')}/store"
-    return refresh.replay_refresh_schedule(
-        spark, root, _prices(spark, tables_dir), *_refresh_tables(spark, tables_dir)
-    )
+    with temporary_tables(spark):
+        return refresh.replay_refresh_schedule(
+            spark, root, _prices(spark, tables_dir), *_refresh_tables(spark, tables_dir)
+        )
 
 
 def price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,21 +390,9 @@ def clean_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_request_exports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """The current row per request number, upserted into a snapshot table."""
+    """The current row per request number, upserted into a lasting table."""
     root = f"{root or new_run_folder(spark, 'merge_request_exports')}/current"
-    return upsert_current_requests(spark, root, read_table(spark, tables_dir, SERVICE_REQUESTS))
-
-
-def upsert_current_requests(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming`` exports into the current-requests snapshot at ``root``."""
-    version = snapshots.current_version(spark, root)
-    rows = incoming
-    if version is not None:
-        rows = snapshots.read_current(spark, root, "requests").unionByName(incoming)
-    new = snapshots.new_version()
-    snapshots.write_table(req.merge_request_exports(rows), root, new, "requests")
-    snapshots.commit(spark, root, new)
-    return snapshots.read_current(spark, root, "requests")
+    return req.upsert_current_requests(spark, root, read_table(spark, tables_dir, SERVICE_REQUESTS))
 
 
 def top_complaint_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,6 +439,12 @@ def service_request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.service_request_report(_clean(spark, tables_dir))
 
 
+def request_report_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The service-request report of a CSV export, as the city publishes it; values may span lines."""
+    exports = csv_folder.read_request_exports(spark, path, multi_line=True)
+    return counts.service_request_report(req.clean_requests(req.scan_requests(exports)))
+
+
 def current_borough_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Borough and type counts over merged current requests (one per request number)."""
     return counts.borough_type_counts(_current(spark, tables_dir))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidemark.functions.parse import fail_if, month_label, parse_created
 from tidemark.functions.text import null_if_token
+from tidemark.sources.store import read_parts, replace_parts, store_exists
 
+BUCKETS = 1024  # parts of the table of current requests; fixed once such a table exists
 REPORT_COLUMNS = ("Created_Date", "Complaint_Type", "Borough", "Status", "Month")
 
 
@@ -64,3 +66,18 @@ def merge_request_exports(raw: DataFrame) -> DataFrame:
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("exported_at")).alias("_row")
     )
     return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
+
+
+def upsert_current_requests(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame:
+    """Merge ``incoming`` exports into the table of current requests at ``root``; returns the whole table.
+
+    Requests lie in buckets by a hash of their number. Only the buckets that the exports touch are read and
+    written again, so a small export leaves most of a large table alone.
+    """
+    incoming = incoming.withColumn("_bucket", F.pmod(F.xxhash64("unique_key"), F.lit(BUCKETS)).cast("int"))
+    rows = incoming
+    if store_exists(spark, root):
+        touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
+        rows = read_parts(spark, root, "_bucket", touched).unionByName(incoming)
+    replace_parts(spark, root, merge_request_exports(rows), "_bucket", order=("unique_key",))
+    return read_parts(spark, root, "_bucket").drop("_bucket")

@@ -1,12 +1,12 @@
-"""The refreshed price store: a Parquet table of Date, Ticker, Close per ticker.
+"""Tables in parts of which a write replaces only those it touches.
 
-Rows are partitioned by ``ticker_key``, a copy of Ticker, so that a refresh
-replaces exactly the partitions of the tickers it fetched (Spark's dynamic
-partition overwrite) and leaves every other ticker's files untouched. Each
-file keeps the Ticker column, so the partition value is never parsed back.
+A part is all rows with one value of the table's key: a ticker's price history, or a bucket of requests.
+Each write goes to a new version with the rows of the touched parts and a list saying which version holds
+each part of the table by now. One commit row, written last, puts that list in force (see ``snapshots``),
+so a run that stops at any point leaves the table as it was. Parts that were not touched are never
+rewritten. One job at a time may write to a table.
 
-A fetched ticker whose refresh has no rows still has to lose its history; it
-receives a single marker row with a NULL Date, which readers drop.
+The price store is such a table of Date, Ticker, Close, keyed by Ticker.
 """
 
 from __future__ import annotations
@@ -14,51 +14,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import path_exists
+from tidemark.sources import snapshots
 
 STORE_COLUMNS = ("Date", "Ticker", "Close")
-PARTITION_COLUMN = "ticker_key"
-_SCHEMA = "Date DATE, Ticker STRING, Close DOUBLE, ticker_key STRING"
-
-
-def _partitioned_write(rows: DataFrame, root: str, dynamic: bool) -> None:
-    keyed = rows.select(*STORE_COLUMNS).withColumn(PARTITION_COLUMN, F.col("Ticker"))
-    # Range partitioning keeps small tickers together in few files and splits a
-    # very large ticker over several tasks, instead of one task per ticker.
-    spread = keyed.repartitionByRange(PARTITION_COLUMN, "Date")
-    writer = spread.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(root)
+_ROWS, _PARTS, _VERSION = "rows", "parts", "_version"
 
 
 def store_exists(spark: SparkSession, root: str) -> bool:
-    """Whether a completed store write exists at ``root``."""
-    return path_exists(spark, f"{root.rstrip('/')}/_SUCCESS")
+    """Whether a write to ``root`` was completed."""
+    return snapshots.current_version(spark, root) is not None
 
 
-def seed_store(spark: SparkSession, root: str, prices: DataFrame) -> None:
-    """Write ``prices`` as the whole store, unless a completed store is there.
+def replace_parts(
+    spark: SparkSession, root: str, rows: DataFrame, key: str, touched: DataFrame | None = None, order: tuple[str, ...] = ()
+) -> None:
+    """Replace each part named in ``touched`` (by default those that ``rows`` has) by its ``rows``, possibly none.
 
-    A write interrupted part way leaves no success marker and is redone.
+    Rows lie sorted by ``key`` and ``order``, so that readers of few parts skip most of a version. A large part is
+    spread over several files.
     """
+    before = snapshots.current_version(spark, root)
+    version = snapshots.new_version()
+    # Range partitioning keeps small parts together and splits a very large one over several tasks.
+    sort = [key, *order]
+    spread = rows.withColumn(_VERSION, F.lit(version)).repartitionByRange(*sort).sortWithinPartitions(*sort)
+    written = spark.read.parquet(snapshots.write_table(spread, root, version, _ROWS))
+    parts = (written if touched is None else touched).select(key).distinct().withColumn(_VERSION, F.lit(version))
+    if before is not None:
+        kept = spark.read.parquet(snapshots.table_path(root, before, _PARTS))
+        parts = parts.unionByName(kept.join(parts, key, "left_anti"))
+    snapshots.write_table(parts, root, version, _PARTS)
+    snapshots.commit(spark, root, version)
+
+
+def read_parts(spark: SparkSession, root: str, key: str, only: list | None = None) -> DataFrame:
+    """The table's rows, or those of the parts in ``only``, which the scan then looks up."""
+    parts = snapshots.read_current(spark, root, _PARTS)
+    if only is not None:
+        parts = parts.where(F.col(key).isin(only))
+    versions = [r[_VERSION] for r in parts.select(_VERSION).distinct().collect()]
+    if not versions:
+        versions = [snapshots.current_version(spark, root)]
+    rows = spark.read.parquet(*(snapshots.table_path(root, v, _ROWS) for v in sorted(versions)))
+    if only is not None:
+        rows = rows.where(F.col(key).isin(only))
+    return rows.join(parts, [key, _VERSION], "left_semi").drop(_VERSION)
+
+
+def seed_store(spark: SparkSession, root: str, prices: DataFrame) -> None:
+    """Write ``prices`` as the whole store, unless one is there. An interrupted write is done again."""
     if not store_exists(spark, root):
-        _partitioned_write(prices, root, dynamic=False)
+        replace_parts(spark, root, prices.select(*STORE_COLUMNS), "Ticker", order=("Date",))
 
 
 def replace_tickers(spark: SparkSession, root: str, rows: DataFrame, tickers: DataFrame) -> None:
-    """Replace the whole history of each ticker in ``tickers`` by its ``rows``.
-
-    Other tickers' partitions are not touched. Rerunning with the same input
-    leaves the same store.
-    """
-    markers = tickers.select(
-        F.lit(None).cast("date").alias("Date"), "Ticker", F.lit(None).cast("double").alias("Close")
-    )
-    _partitioned_write(rows.select(*STORE_COLUMNS).unionByName(markers), root, dynamic=True)
+    """Replace the whole history of each ticker in ``tickers`` by its ``rows``; other tickers keep theirs."""
+    replace_parts(spark, root, rows.select(*STORE_COLUMNS), "Ticker", tickers, order=("Date",))
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """The store's price rows (markers dropped)."""
-    stored = spark.read.schema(_SCHEMA).parquet(root)
-    return stored.where(F.col("Date").isNotNull()).select(*STORE_COLUMNS)
+    """The store's price rows."""
+    return read_parts(spark, root, "Ticker").select(*STORE_COLUMNS)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,16 +52,40 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tidemark/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once in the shared work folder and read it back.
 
-    Later steps then read the same rows however often they are planned.
+    Later steps then read the same rows however often they are planned. The table stays there, unless this is
+    called within ``temporary_tables``.
     """
     path = new_run_folder(df.sparkSession, job)
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` wrote within this block when it ends, also if it fails.
+
+    Results that still read them must have been written by then. Only folders created inside the block are removed.
+    """
+    made: list[str] = []
+    before = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        for path in made:
+            p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.refresh import apply_requests
 from tidemark.sources import store as store_io
-from tidemark.sources.tables import stored
+from tidemark.sources.tables import stored, temporary_tables
 
 #: Reads the requests, downloads and bars that have landed by the time of the call.
 Landed = Callable[[], tuple[DataFrame, DataFrame, DataFrame]]
@@ -26,6 +26,10 @@ Landed = Callable[[], tuple[DataFrame, DataFrame, DataFrame]]
 
 def _apply_batch(spark: SparkSession, store_root: str, landed: Landed):
     def apply(changes: DataFrame, batch_id: int) -> None:
+        with temporary_tables(spark):
+            apply_changes(changes)
+
+    def apply_changes(changes: DataFrame) -> None:
         requests, batches, bars = landed()
         downloads = changes.where("batch_id IS NOT NULL").select("batch_id").distinct()
         touched = (
