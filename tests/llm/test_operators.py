@@ -213,3 +213,32 @@ def test_training_sees_whole_pages(spark, monkeypatch):
     monkeypatch.setattr(extraction, "fit", lambda pages: seen.extend(len(labels) for _, labels in pages))
     extraction.train(spark.createDataFrame([(page,)], "html string"))
     assert max(seen) == 301
+
+
+_NEWS = "<h1>Flood in the valley</h1>" + "<p>The river rose over night, and by morning the lower fields stood under water.</p>" * 5
+_REMARK = "<p>" + "Great, I was there too and the water was terribly high on that day. " * 12 + "</p>"
+
+
+@pytest.fixture(scope="module")
+def page_model(spark):
+    return extraction.train(spark.createDataFrame([(f"<nav>Home</nav><article>{_NEWS}</article><footer>End</footer>",)], "html string"))
+
+
+@pytest.mark.parametrize("frame", ['<html class="no-comments"><body{}>', "<body{}>"])
+@pytest.mark.parametrize(
+    "names, before, after",
+    [
+        ("", "<article>", "</article>"), (' class="single right-sidebar"', "<article>", "</article>"), (' class="single-post comments-open"', "<article>", "</article>"),
+        (' class="sticky-header"', "<article>", "</article>"), ("", '<article class="post comments-open">', "</article>"),
+        ("", "<div>", "</div>"), (" class=right-sidebar", "<div class=post>", "</div>"), ("", '<div id=page class="has-sidebar"><div class=post>', "</div></div>"), (" id=comments-open", "", ""),
+        ("", '<article class="post comments-open">', f"<section id=comments>{_REMARK}</section></article>"),
+        ("", "<article>", f"</article><div id=comments><article class=comment>{_REMARK}</article></div>"),
+        ("", "<article>", f"</article><div class=right-sidebar>{_REMARK}</div>"),
+    ],
+)
+def test_names_of_the_page_frame_do_not_hide_the_article(page_model, frame, names, before, after):
+    # Made-up pages; the same article stands in all of them.
+    page = extraction.blocks(f"{frame.format(names)}<nav><a href=/>Home</a></nav>{before}{_NEWS}{after}<footer>All rights reserved</footer>")
+    weights, steps = page_model
+    kept = [b[0] for b, label in zip(page, extraction.decode(extraction.features(page) @ weights, steps)) if label]
+    assert kept == [b[0] for b in extraction.blocks(_NEWS)]

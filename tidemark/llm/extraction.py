@@ -54,6 +54,11 @@ _WORDS = [
     (15, re.compile(r"\b(?:article|content|post|entry|story|body|text|main)\b", re.I)),
 ]
 _ARTICLE, _LINK = 1 << 5, 1 << 11
+# What names say about text beside the article. They hold for the whole element, unless that is the page's frame:
+# a body of class "right-sidebar" has a sidebar and is none.
+_BESIDE = 1 << 12 | 1 << 13 | 1 << 14
+_FRAME = frozenset("html body main".split())
+_COMMENT = re.compile(r"(?<![\w-])(?:comments?|reply|replies)(?![\w-])", re.I)
 _BITS = 16
 _HIDDEN = 1 << _BITS  # inside an unread element; not a feature
 FEATURES = _BITS + 9
@@ -67,6 +72,8 @@ _PAGES = [
     "<body><main><aside><h4>Related</h4><p>{s}</aside><main-text><h1>Flood</h1><p>{s} {s}<p>Yes.<p>{s}</main-text><aside class=newsletter><p>{s}</aside><main-text><p>{s}</main-text><nav><a>Next</a></nav></main><div class=footer>All rights reserved. {s}</div>",
     "<body><table><tr><td class=nav><a>Home</a><td><main-text><p>{s}<p>{s} {s}<pre>level = 4</pre><p>{s}</main-text></table><div class=sponsored><p>{s} {s}</div><footer>{s}</footer>",
     "<body><nav>Home</nav><div class=banner>{s}</div><article><main-text><h1>Flood</h1><p>{s}</main-text></article><footer>&copy; {s}</footer>",
+    "<body><nav>Home</nav><article><main-text><h1>Flood</h1><p>{s} {s} {s} {s}<p>{s}</main-text><section id=comments><p>{s} {s} {s} {s} {s}<p>{s} {s} {s} {s}</section></article><footer>{s}</footer>",
+    "<body><nav>Home</nav><div class=post><main-text><h1>Flood</h1><p>{s}<p>{s} {s} {s} {s}</main-text></div><div id=comments><article class=comment><p>{s} {s} {s} {s} {s}</article><article class=comment><p>{s} {s}</article></div>",
     "<body><nav>Home</nav><article><main-text><h1>{s}</h1><p>{s}<figure><figcaption>The river</figcaption></figure><h2>After</h2><p>{s}</main-text><form>{s}</form><div class=share><a>Share</a></div></article>",
 ]
 
@@ -74,8 +81,10 @@ _PAGES = [
 def blocks(html: str) -> list[tuple[str, int, float, bool]]:
     """The page's blocks in order: text, ancestor features, share of link text, and whether the
     block lies in a ``main-text`` element."""
-    out: list[tuple[str, int, float, bool]] = []
-    stack = [("", 0, False)]
+    out: list[tuple[str, int, float, bool, int]] = []
+    stack = [("", 0, False, 0)]
+    # Elements with telling names: those names, the next such element around it, and whether the article's start lies inside.
+    named_elements = [[0, 0, False]]
     texts: list[str] = []
     linked = 0
 
@@ -83,8 +92,8 @@ def blocks(html: str) -> list[tuple[str, int, float, bool]]:
         nonlocal linked
         text = " ".join(unescape("".join(texts)).split())
         if text:
-            _, mask, marked = stack[-1]
-            out.append((text, mask, min(linked / len(text), 1.0), marked))
+            _, mask, marked, named = stack[-1]
+            out.append((text, mask, min(linked / len(text), 1.0), marked, named))
         texts.clear()
         linked = 0
 
@@ -119,13 +128,13 @@ def blocks(html: str) -> list[tuple[str, int, float, bool]]:
                     break
             continue
         if stack[-1][1] & _HIDDEN and name in _ENDS_SHORT:
-            inside = [own for own, mask, _ in stack if mask & _HIDDEN]
+            inside = [own for own, mask, *_ in stack if mask & _HIDDEN]
             if inside[0] in _SHORT and "foreignobject" not in inside:
                 show()
-        _, mask, marked = stack[-1]
+        _, mask, marked, around = stack[-1]
         if mask & _HIDDEN or name in _UNREAD:
             if name not in _VOID and not token[4].endswith("/"):
-                stack.append((name, mask | _HIDDEN, marked))
+                stack.append((name, mask | _HIDDEN, marked, around))
             continue
         if name == "br":
             texts.append(" ")
@@ -142,21 +151,40 @@ def blocks(html: str) -> list[tuple[str, int, float, bool]]:
                         break
         if name in _VOID:
             continue
-        _, mask, marked = stack[-1]
+        _, mask, marked, around = stack[-1]
         if name in _TAGS:
             mask |= 1 << _TAGS[name]
-        if token[4]:
-            named = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])).replace("_", " ")
-            if named:
-                for bit, words in _WORDS:
-                    if words.search(named):
-                        mask |= 1 << bit
-        stack.append((name, mask, marked or name == "main-text"))
+        names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])).replace("_", " ") if token[4] else ""
+        said = sum(1 << bit for bit, words in _WORDS if words.search(names)) if names else 0
+        frame = name in _FRAME or name == "article" and not _COMMENT.search(names)
+        if frame or name == "h1":
+            inner = around
+            while inner and not named_elements[inner][2]:
+                named_elements[inner][2] = True
+                inner = named_elements[inner][1]
+        if said & _BESIDE and not frame:
+            named_elements.append([said & _BESIDE, around, False])
+            around = len(named_elements) - 1
+        stack.append((name, mask | said & ~_BESIDE, marked or name == "main-text", around))
     if at < len(html) and not stack[-1][1] & _HIDDEN:
         texts.append(html[at:])
     show()
     close()
-    return out
+    return _with_names(out, named_elements)
+
+
+def _with_names(page: list[tuple[str, int, float, bool, int]], elements: list[list]) -> list[tuple[str, int, float, bool]]:
+    """Add to each block what the names around it say, but for elements that hold the article's start and most of the text."""
+    size = [0] * len(elements)
+    for text, *_, named in page:
+        size[named] += len(text)
+    whole = sum(size)
+    for k in range(len(elements) - 1, 0, -1):  # inner elements come later
+        size[elements[k][1]] += size[k]
+    said = [0] * len(elements)
+    for k, (names, around, holds_start) in enumerate(elements[1:], 1):
+        said[k] = said[around] | (0 if holds_start and 2 * size[k] > whole else names)
+    return [(text, mask | said[named], linked, marked) for text, mask, linked, marked, named in page]
 
 
 def features(page: list[tuple[str, int, float, bool]], hide: bool = False) -> np.ndarray:
