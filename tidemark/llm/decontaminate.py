@@ -124,8 +124,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     grouped = windows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words", "item_id")).alias("windows"))
     cut = F.slice("words", F.col("w.start") + 1, F.col("w.n_words"))
+    # Only texts with a window are dealt out; the others are left out where they are read.
+    ids = stored(windows.select("doc_id").distinct(), "texts_with_windows")
     pieces = (
-        docs.join(grouped, "doc_id").select("doc_id", _words("text").alias("words"), F.explode("windows").alias("w"))
+        docs.join(broadcast_if_small(ids, BROADCAST_SHINGLES), "doc_id", "left_semi").join(grouped, "doc_id").select("doc_id", _words("text").alias("words"), F.explode("windows").alias("w"))
         .select("doc_id", "w.item_id", "w.start", _shingles(cut).alias("window"))
     )
     marked = stored(pieces.select("*", _fingerprint(F.col("window")).alias("bits")).distinct(), "fingerprints")
