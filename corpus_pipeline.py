@@ -13,12 +13,13 @@ from tidemark.llm.mixture import sampled_documents
 from tidemark.llm.near_dedup import without_near_duplicates
 from tidemark.llm.packing import default_vocabulary, pack_tokens
 from tidemark.llm.quality import good_documents
-from tidemark.llm.tables import stored
-from tidemark.sources.tables import read_table
+from tidemark.llm.tables import small_batches
+from tidemark.sources.tables import new_run_folder, read_table, temporary_tables
 
 
 def classify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    small_batches(spark)
     return good_documents(docs, read_table(spark, tables_dir, "labels"))
 
 
@@ -52,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is stored before the next stage reads it."""
+    """Apply all stages to the documents table; each result is stored before the next stage reads it.
+
+    Null, blank and repeated texts, rows without an id and further columns pass through as each stage defines it; an
+    empty table gives no rows. What a stage writes for itself is removed when its result is stored.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+        path = new_run_folder(spark, name.replace(" ", "_"))
+        with temporary_tables(spark):
+            stage(spark, docs, tables_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -12,9 +12,11 @@ meets in one task. Confirmation runs twice: first each document's best candidate
 crowds into trees, then every candidate that would still join two of them.
 
 Where more documents share the start of a label than have a place beside each other, neighbours
-are not all partners. There every pair of documents from different groups is compared: on
-signatures first, then on full sets. Large crowds are dealt out in blocks, each block meets every
-other, and the documents at a crowd's centre are tried before the rest.
+are not all partners. So documents from different groups that agree in any three minima in a row are
+compared too: on signatures first, then on full sets. One common passage does not bring texts together
+that way, only a large share of equal shingles does. Of a large crowd, the documents at its centre are
+tried first. Then most of it is one group, which needs no comparison within itself: its members are dealt
+out in blocks, each of which meets the rest.
 """
 
 from __future__ import annotations
@@ -36,7 +38,9 @@ NEIGHBOURS = 3  # on either side in each sorted order
 # Share of equal minima below which a pair is not looked up: four deviations under SIMILARITY.
 LEAST_EQUAL = 0.5
 BROADCAST_IDS = 2_000_000  # document ids that a task may hold
-BLOCK = 500  # documents of a crowd that meet another such block in one task
+RUN = 3  # minima in a row that bring two documents together; two of 75% agree in one of the 32 runs but for 2 in 100 million
+SMALL_CROWD = 64  # documents compared as one row
+BLOCK = 500  # documents of a larger crowd that meet another such block in one task
 
 _A = np.random.default_rng(7).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
 _B = np.random.default_rng(8).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64)
@@ -210,28 +214,44 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _alike(batches):
+    """Pairs from different groups within small crowds whose signatures look similar enough."""
+    for batch in batches:
+        found = [np.zeros((0, 2), np.int64)]
+        for crowd in batch.column(0):
+            ids, groups, signatures = zip(*(member.values() for member in crowd.as_py()))
+            ids, groups = np.array(ids), np.array(groups)
+            minima = np.frombuffer(b"".join(signatures), ">u4").reshape(len(ids), -1)
+            equal = (minima[:, None] == minima).sum(2)
+            found.append(ids[np.argwhere((equal >= LEAST_EQUAL * TREES * DEPTH) & (groups[:, None] != groups) & (ids[:, None] < ids))])
+        a, b = np.concatenate(found).T
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
 def _apart(block: pa.Table) -> np.ndarray:
     """Equal minima of each pair of rows that has to be compared here, and 0 for all other pairs.
 
-    Left out are pairs of one group, pairs that look too different, and pairs that also share the
-    start of an earlier tree's label, as they meet there.
+    Left out are pairs of one group, pairs that look too different, and pairs that also share an
+    earlier run of minima, as they meet there.
     """
     signature = tx.utf8(block["signature"])[0].view(">u4").reshape(len(block), -1).astype(np.uint32)
-    own, group = block["own"].to_numpy(), block["component"].to_numpy()
+    own, group, run = block["own"].to_numpy(), block["component"].to_numpy(), block["run"][0].as_py()
     left, right = (np.flatnonzero(own == block[k][0].as_py()) for k in "xy")
     a, b = signature[left], signature[right]
     equal = np.zeros((len(left), len(right)), np.uint8)
-    for k in range(TREES * DEPTH):
-        equal += a[:, k, None] == b[:, k]
-    equal[(equal < LEAST_EQUAL * TREES * DEPTH) | (group[left, None] == group[right])] = 0
-    for tree in range(block["tree"][0].as_py()):
-        equal[a[:, tree * DEPTH, None] == b[:, tree * DEPTH]] = 0
+    before = np.zeros(equal.shape, bool)
+    for k in range(0, TREES * DEPTH, RUN):
+        same = [a[:, j, None] == b[:, j] for j in range(k, k + RUN)]
+        equal += np.sum(same, axis=0, dtype=np.uint8)
+        if k < RUN * run:
+            before |= np.all(same, axis=0)
+    equal[(equal < LEAST_EQUAL * TREES * DEPTH) | (group[left, None] == group[right]) | before] = 0
     pairs = np.zeros((len(block), len(block)), np.uint8)
     pairs[np.ix_(left, right)] = equal
     return np.maximum(pairs, pairs.T)
 
 
-_MEMBER = "tree int, head binary, blocks long, x long, y long, own long, doc_id long, component long, signature binary"
+_MEMBER = "run int, minima binary, blocks long, x long, y long, own long, doc_id long, component long, signature binary"
 
 
 def _meet(block: pa.Table) -> pa.Table:
@@ -269,56 +289,80 @@ def _link(block: pa.Table) -> pa.Table:
     return pa.table({"a": ids.min(axis=1), "b": ids.max(axis=1)})
 
 
-def _crowded(profiles: DataFrame, linked: DataFrame) -> DataFrame:
-    """Documents that share the start of a label with more others than they have neighbours, and
-    have a partner of another group there; one row for each pair of blocks in which they do."""
+def _crowds(profiles: DataFrame, linked: DataFrame) -> DataFrame:
+    """Documents of all crowds with more than one group: those that share a run of minima, with the size of their crowd."""
     grouped = profiles.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("component"), "signature",
-        F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"),
-    ).withColumn("head", F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4)))
+        F.explode(F.sequence(F.lit(0), F.lit(TREES * DEPTH // RUN - 1))).alias("run"),
+    ).withColumn("minima", F.substring("signature", F.col("run") * (4 * RUN) + 1, F.lit(4 * RUN)))
     crowds = stored(
-        grouped.groupBy("tree", "head")
+        grouped.groupBy("run", "minima")
         .agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
-        .where((F.col("n") > NEIGHBOURS + 1) & (F.col("least") < F.col("most")))
-        .select("tree", "head", F.ceil(F.col("n") / BLOCK).alias("blocks")),
+        .where("least < most").select("run", "minima", "n"),
         "crowds",
     )
-    members = (
-        grouped.join(broadcast_if_small(crowds, BROADCAST_IDS // 4), ["tree", "head"])
-        .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return stored(grouped.join(broadcast_if_small(crowds, BROADCAST_IDS // 4), ["run", "minima"]), "crowd_members")
+
+
+def _crowded(members: DataFrame) -> DataFrame:
+    """Members of large crowds that have a partner of another group there; one row for each pair of blocks in which they do.
+
+    The largest group of a crowd meets all others, but not itself.
+    """
+    groups = members.groupBy("run", "minima", "component").agg(F.count("*").alias("own_n"), F.first("n").alias("n"))
+    largest = groups.groupBy("run", "minima").agg(
+        F.max_by("component", F.struct("own_n", "component")).alias("largest"),
+        F.ceil(F.max("own_n") / BLOCK).alias("inner"), F.ceil((F.first("n") - F.max("own_n")) / BLOCK).alias("outer"),
+    )
+    within, at = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
+    dealt = (
+        members.join(largest, ["run", "minima"]).withColumn("blocks", F.col("inner") + F.col("outer"))
+        .withColumn("own", F.when(within, F.pmod(at, "inner")).otherwise(F.col("inner") + F.pmod(at, "outer")))
+        .withColumn("other", F.explode(F.sequence(F.when(within, F.col("inner")).otherwise(F.lit(0).cast("long")), F.col("blocks") - 1)))
         .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
         .select(*(c.split()[0] for c in _MEMBER.split(", ")))
     )
-    return members.groupBy("tree", "head", "x", "y").applyInArrow(_meet, _MEMBER + ", alike long")
+    return dealt.groupBy("run", "minima", "x", "y").applyInArrow(_meet, _MEMBER + ", alike long")
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the documents in ``ids``, fetched once."""
+    wanted = stored(ids.distinct(), "crowd_ids")
+    return stored(docs.join(broadcast_if_small(wanted, BROADCAST_IDS), "doc_id", "left_semi"), "crowd_texts")
 
 
 def crowd_links(profiles: DataFrame, docs: DataFrame, links: DataFrame) -> DataFrame:
     """``links`` and those that still join two of their groups within a crowd."""
+    members = _crowds(profiles, stored(components(links), "linked"))
+    few = members.where(F.col("n") <= SMALL_CROWD).groupBy("run", "minima").agg(
+        F.collect_list(F.struct("doc_id", "component", "signature")).alias("members")
+    )
+    pairs = stored(few.select("members").mapInArrow(_alike, "a long, b long").distinct(), "crowd_pairs")
+    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    links = stored(links.union(confirmed(pairs, texts)), "confirmed")
     texts = before = None
     while True:
-        linked = stored(components(links), "linked")
-        met = stored(_crowded(profiles, linked), "crowded")
+        large = _crowds(profiles, stored(components(links), "linked")).where(F.col("n") > SMALL_CROWD)
+        met = stored(_crowded(large), "crowded")
         if texts is None:
-            ids = stored(met.select("doc_id").distinct(), "crowded_ids")
-            texts = stored(docs.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_semi"), "crowded_texts")
+            texts = _texts_of(docs, met.select("doc_id"))
         # A crowd of several blocks is first compared with its most central document, as long as
         # that joins most of what is left.
-        wide = met.where("blocks > 1")
+        wide = met.where("blocks > 2")
         rows = wide.count()
         if not rows or before is not None and 2 * rows > before:
             break
         before = rows
         centres = (
-            wide.groupBy("tree", "head", "doc_id").agg(F.sum("alike").alias("alike"))
-            .groupBy("tree", "head").agg(F.max_by("doc_id", F.struct("alike", "doc_id")).alias("centre"))
+            wide.groupBy("run", "minima", "doc_id").agg(F.sum("alike").alias("alike"))
+            .groupBy("run", "minima").agg(F.max_by("doc_id", F.struct("alike", "doc_id")).alias("centre"))
         )
         pairs = (
-            wide.join(centres, ["tree", "head"]).where("doc_id <> centre")
+            wide.join(centres, ["run", "minima"]).where("doc_id <> centre")
             .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
         )
         links = stored(links.union(confirmed(pairs, texts)), "confirmed")
-    blocks = met.join(texts, "doc_id").groupBy("tree", "head", "x", "y")
+    blocks = met.join(texts, "doc_id").groupBy("run", "minima", "x", "y")
     return links.union(blocks.applyInArrow(_link, "a long, b long"))
 
 

@@ -1,21 +1,24 @@
-"""Tables that a job writes for its own later steps, in the cluster's shared folder."""
+"""How tables of texts are passed on: stored in the cluster's shared folder, broadcast if small, and in small batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import new_run_folder
+from tidemark.sources.tables import stored
 
+__all__ = ["broadcast_if_small", "small_batches", "stored"]
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back.
+_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-    Later steps then start from files that outlive any executor, and nothing is computed twice.
+
+def small_batches(spark: SparkSession, size: str = "16m") -> None:
+    """Pass at most ``size`` of rows to Python at once, unless the session has a limit of its own.
+
+    Each running task holds such a batch twice outside of Spark's heap; by default it may have 64 MB.
     """
-    path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if spark.conf.get(_BATCH, None) is None:
+        spark.conf.set(_BATCH, size)
 
 
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:

@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Text bytes handled at once; a longer single text is a slice of its own.
-SLICE_BYTES = 2 << 20
+# Text bytes handled at once, of which the arrays take up to a hundred times as much; a longer single text is a slice of its own.
+SLICE_BYTES = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -48,7 +49,8 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
     """Cut a batch into runs of rows holding about ``size`` bytes of text each."""
     if not batch.num_rows:
         return
-    _, bounds = utf8(batch.column(batch.schema.get_field_index(column)))
+    sizes = pc.binary_length(batch.column(batch.schema.get_field_index(column))).fill_null(0)
+    bounds = np.r_[0, np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)]
     first = 0
     while first < batch.num_rows:
         last = int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1
