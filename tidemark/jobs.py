@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import month_label, parse_created
-from tidemark.operators import approx, counts, lifecycle, report, series
+from tidemark.operators import approx, counts, incidents, insights, lifecycle, report, series
 from tidemark.operators import bars as bar_ops
-from tidemark.plans import price_report, refresh
+from tidemark.plans import price_history, price_report, refresh
 from tidemark.sources import csv_folder, price_store, snapshots
 from tidemark.sources import requests as req
 from tidemark.sources import store as store_io
@@ -66,9 +66,8 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _current(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned rows of the current version of each request; only report fields and ``keep`` are merged."""
-    raw = read_table(spark, tables_dir, SERVICE_REQUESTS).select(
-        "unique_key", "exported_at", "created_date", "complaint_type", "borough", "status", *keep
-    )
+    fields = ("unique_key", "exported_at", "created_date", "complaint_type", "borough", "status")
+    raw = read_table(spark, tables_dir, SERVICE_REQUESTS).select(*dict.fromkeys(fields + keep))
     return req.clean_requests(req.scan_requests(req.merge_request_exports(raw)), keep)
 
 
@@ -156,6 +155,11 @@ def market_beta(spark: SparkSession, tables_dir: str, index: str = "ZIDX") -> Da
     return series.market_beta(stored(metrics, "returns"), index)
 
 
+def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the report's two moving averages would have returned as a trading signal, per ticker."""
+    return series.crossover_backtest(_series_input(spark, tables_dir).where(F.col("Close") > 0))
+
+
 # ---------------------------------------------------------------- report tables
 
 
@@ -367,6 +371,26 @@ def replay_refresh_schedule(spark: SparkSession, tables_dir: str, root: str | No
         )
 
 
+def undo_latest_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The store after every refresh request, with the latest one taken back."""
+    root = f"{root or new_run_folder(spark, 'undo_latest_refresh')}/store"
+    with temporary_tables(spark):
+        return refresh.undo_latest_refresh(spark, root, _prices(spark, tables_dir), *_refresh_tables(spark, tables_dir))
+
+
+def store_refresh_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which refresh request last replaced each ticker's history, and when."""
+    return refresh.store_refresh_history(_prices(spark, tables_dir), *_refresh_tables(spark, tables_dir))
+
+
+def full_price_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The store and all daily downloads as one lasting price history, each date from the newest request that has it."""
+    root = f"{root or new_run_folder(spark, 'full_price_history')}/history"
+    with temporary_tables(spark):
+        closes = price_history.daily_closes(*_refresh_tables(spark, tables_dir))
+        return price_history.update_history(spark, root, _prices(spark, tables_dir), closes)
+
+
 def price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates whose close the latest refresh adds, removes or changes."""
     requests, batches, bars = _refresh_tables(spark, tables_dir)
@@ -477,6 +501,17 @@ def response_times_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.response_times_by_type(requests)
 
 
+def request_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and where the five most frequent complaint types peak, and how long they take to be closed."""
+    requests = _closings(spark, tables_dir).select("Complaint_Type", "Borough", "Created_Date", "Closed_Date")
+    return insights.request_insights(stored(requests, "closings"))
+
+
+def request_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current requests grouped into incidents by complaint type, place and time."""
+    return incidents.request_incidents(_current(spark, tables_dir, ("unique_key", "latitude", "longitude")))
+
+
 def approx_top_complaint_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated five most frequent types from a bounded-memory sketch."""
     return approx.approx_top_k(_clean(spark, tables_dir), "Complaint_Type", k=5)

@@ -236,6 +236,42 @@ def market_beta(metrics: DataFrame, index: str) -> DataFrame:
     )
 
 
+def crossover_backtest(prices: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """What holding each ticker only while its short average is above its long one would have returned.
+
+    ``prices`` have positive closes. A row is held if the row before it has MA_10 above MA_30; averages that differ
+    by a billionth or less count as equal. Hold_Return is that of holding from the first possible row on. Both
+    returns are NULL until a ticker has a row after its first long average.
+    """
+    def averages(frames: Frames) -> dict[str, Column]:
+        return {
+            "_short": _full_mean("Close", frames, SHORT_WINDOW), "_long": _full_mean("Close", frames, LONG_WINDOW),
+            "_gain": F.ln("Close") - F.ln(F.lag("Close", 1).over(frames.ordered)),
+        }
+
+    def signal(frames: Frames) -> dict[str, Column]:
+        above = F.col("_short") - F.col("_long") > 1e-9 * F.greatest("_short", "_long")
+        held = lambda rows: F.coalesce(F.lag(above, rows).over(frames.ordered), F.lit(False))
+        return {"_held": held(1), "_held_before": held(2)}
+
+    extra = [c for c in prices.columns if c not in ("Date", "Ticker", "Close")]
+    order = [F.col("Date").asc(), F.col("Close").asc()]
+    rows = grouped_trailing_windows(
+        prices, ["Ticker"], order, _POS, LONG_WINDOW + 1, [averages, signal], bucket_rows=bucket_rows, tie=extra or None
+    )
+    totals = rows.groupBy("Ticker").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.coalesce(F.sum(F.when(F.col("_held"), F.col("_gain"))), F.lit(0.0)).alias("_gain"),
+        F.max(F.when(F.col(_POS) == LONG_WINDOW, F.col("Close"))).alias("_from"), F.max_by("Close", _POS).alias("_to"),
+        F.count_if("_held").alias("Held_Rows"), F.count_if(F.col("_held") & ~F.col("_held_before")).alias("Entries"),
+    )
+    long_enough = F.col("_n") > LONG_WINDOW
+    return totals.select(
+        "Ticker", F.when(long_enough, F.expm1("_gain")).alias("Strategy_Return"),
+        F.when(long_enough, F.col("_to") / F.col("_from") - 1).alias("Hold_Return"), "Held_Rows", "Entries",
+    )
+
+
 def duplicate_price_keys(prices: DataFrame) -> DataFrame:
     """(Ticker, Date) pairs that occur more than once, with their row count n."""
     counts = prices.groupBy("Ticker", "Date").agg(F.count(F.lit(1)).alias("n"))

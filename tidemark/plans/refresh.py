@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import bars as ops
 from tidemark.operators.sequence import with_positions
 from tidemark.plans.price_report import build_price_report
+from tidemark.sources import snapshots
 from tidemark.sources import store as store_io
 from tidemark.sources.tables import path_exists, stored
 
@@ -108,9 +109,23 @@ def latest_fetch_per_ticker(requests: DataFrame, fetched: DataFrame) -> DataFram
     )
 
 
+def store_refresh_history(prices: DataFrame, requests: DataFrame, batches: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per stored or fetched Ticker, the request that last replaced its history and when its download finished.
+
+    NULL for tickers that no request fetched. Requests that got no bars for a ticker do not count.
+    """
+    counting = ops.counting_batches(bars, batches, ops.parse_watchlist(requests))
+    timed = counting.join(batches.select("batch_id", "fetched_at"), "batch_id").join(requests.select("request_id", "requested_at"), "request_id")
+    last = timed.groupBy("Ticker").agg(
+        F.max_by(F.struct("request_id", "requested_at", "fetched_at"), F.struct("requested_at", "request_id")).alias("_last")
+    )
+    return prices.select("Ticker").distinct().join(last, "Ticker", "full_outer").select("Ticker", "_last.*")
+
+
 _APPLIED = "_applied_requests"
 _WINNERS = "_ticker_requests"
 _WINNER = "Ticker STRING, request_id BIGINT, requested_at TIMESTAMP_NTZ"
+_BEFORE = "_versions_before"
 
 
 def apply_requests(
@@ -181,3 +196,45 @@ def replay_refresh_schedule(
         )
         ids.write.mode("append").parquet(applied_path)
     return store_io.read_store(spark, store_root)
+
+
+def undo_latest_refresh(
+    spark: SparkSession, store_root: str, initial_prices: DataFrame, requests: DataFrame, batches: DataFrame, bars: DataFrame
+) -> DataFrame:
+    """Apply every request to the store, then take the latest one back; returns the store.
+
+    The store's version before the latest request is noted before that request is applied, so the tickers it
+    replaced get their rows back from the store itself. A run that stops leaves the store before or after the
+    undoing, and another run over the same requests ends with the same store: it never takes back a second one.
+    """
+    latest = ops.latest_request(requests).select("request_id").first()
+    others = requests if latest is None else requests.where(F.col("request_id") != latest.request_id)
+    store = replay_refresh_schedule(spark, store_root, initial_prices, others, batches, bars)
+    if latest is None:
+        return store
+    if _version_before(spark, store_root, latest.request_id) is None:
+        applied = spark.read.schema("request_id BIGINT").parquet(f"{store_root}/{_APPLIED}") if path_exists(spark, f"{store_root}/{_APPLIED}") else None
+        if applied is not None and not applied.where(F.col("request_id") == latest.request_id).isEmpty():
+            raise ValueError(f"request {latest.request_id} was applied without a note of the version before it")
+        note = spark.createDataFrame([(latest.request_id, snapshots.current_version(spark, store_root))], "request_id BIGINT, version STRING")
+        note.coalesce(1).write.mode("append").parquet(f"{store_root}/{_BEFORE}")
+    replay_refresh_schedule(spark, store_root, initial_prices, requests, batches, bars)
+    undo_refresh(spark, store_root, latest.request_id)
+    return store_io.read_store(spark, store_root)
+
+
+def _version_before(spark: SparkSession, store_root: str, request_id: int) -> str | None:
+    path = f"{store_root}/{_BEFORE}"
+    if not path_exists(spark, path):
+        return None
+    note = spark.read.schema("request_id BIGINT, version STRING").parquet(path).where(F.col("request_id") == request_id).first()
+    return note.version if note else None
+
+
+def undo_refresh(spark: SparkSession, store_root: str, request_id: int) -> None:
+    """Give each ticker that ``request_id`` was the last to replace the rows it had before. Repeating it changes nothing."""
+    replaced = spark.read.schema(_WINNER).parquet(f"{store_root}/{_WINNERS}").groupBy("Ticker").agg(
+        F.max_by("request_id", F.struct("requested_at", "request_id")).alias("request_id")
+    )
+    tickers = replaced.where(F.col("request_id") == request_id).select("Ticker")
+    store_io.restore_parts(spark, store_root, "Ticker", _version_before(spark, store_root, request_id), tickers)

@@ -61,6 +61,21 @@ def read_parts(spark: SparkSession, root: str, key: str, only: list | None = Non
     return rows.join(parts, [key, _VERSION], "left_semi").drop(_VERSION)
 
 
+def restore_parts(spark: SparkSession, root: str, key: str, version: str, touched: DataFrame) -> None:
+    """Put the parts named in ``touched`` back to what they were at ``version``; those it lacked disappear.
+
+    Only the list of parts is written anew: earlier rows still lie in the versions that hold them.
+    """
+    now, then = (snapshots.read_version(spark, root, v, _PARTS) for v in (snapshots.current_version(spark, root), version))
+    touched = touched.select(key).distinct()
+    parts = now.join(touched, key, "left_anti").unionByName(then.join(touched, key, "left_semi"))
+    restored = snapshots.new_version()
+    no_rows = snapshots.read_version(spark, root, version, _ROWS).where(F.lit(False))
+    snapshots.write_table(no_rows, root, restored, _ROWS)
+    snapshots.write_table(parts, root, restored, _PARTS)
+    snapshots.commit(spark, root, restored)
+
+
 def seed_store(spark: SparkSession, root: str, prices: DataFrame) -> None:
     """Write ``prices`` as the whole store, unless one is there. An interrupted write is done again."""
     if not store_exists(spark, root):
