@@ -4,11 +4,11 @@ A word can be cut into pieces of an existing subword vocabulary in many ways. It
 probability is the sum over all of them, each weighed by the vocabulary's scores, found by a
 forward recursion in log space. A document's probability is the product over its words and its end.
 
-The vocabulary's scores are a prior: two rounds of expectation and maximisation over the
-different words of the training documents fit them to the corpus.
+The vocabulary's scores are a prior: two rounds of expectation and maximisation over the words of
+the training documents, each as often as it occurs there, fit them to the corpus.
 
-Words that the training documents hold also have an arc of their own through the lattice,
-weighed by how often they occur there: with N training tokens of V kinds and c occurrences,
+A second score mixes the lattice with plain word counts: with N training tokens of V kinds and c
+occurrences,
 
     P(word) = (c + (V + 1) * lattice(word)) / (N + V + 1)
 
@@ -19,7 +19,9 @@ joined by key.
 
 from __future__ import annotations
 
+import math
 import os
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -33,10 +35,12 @@ from tidemark.llm.tables import stored
 from tidemark.sources.tables import read_table
 
 FREQUENT = 1 << 19  # words held by every task at most
-END = 0.01  # share that the untrained model gives to the end of a text
+END = 0.01  # share that the untrained model gives to the end of a text, with the trust of one token
 ROUNDS = 2  # of fitting the pieces' weights to the training words
 PRIOR = 1000.0  # words' worth of trust in the vocabulary's own scores
 CELLS = 1 << 19  # lattice cells handled at once
+LONG_WORD = 1 << 10  # bytes of a word from which on it is followed on its own
+STRETCH = 1 << 15  # bytes of such a word whose pieces are looked up at once
 
 
 class Pieces(NamedTuple):
@@ -87,17 +91,71 @@ def read_pieces(path: str) -> Pieces:
     return Pieces(*out, max(len(x) for x in (*begin, *inner)), 0.5)
 
 
-def lattice(data: np.ndarray, bounds: np.ndarray, pieces: Pieces, count: bool = False):
+def _pieces_ending(word: np.ndarray, low: int, high: int, pieces: Pieces):
+    """All pieces that end at the places from ``low`` up to ``high``, in order: end, start, piece and log weight."""
+    ends, total, found = np.arange(low, high), np.zeros(high - low, np.uint64), []
+    for width in range(1, min(high - 1, pieces.longest) + 1):
+        start = ends[max(width - low, 0) :] - width
+        total = total[-len(start) :] * tx.MULTIPLIER + tx.BYTE_CODE[word[start]]
+        key = tx.mix(total + np.uint64(width))
+        for inner, (keys, weights) in enumerate((pieces[:2], pieces[2:4])):
+            own = slice(1 if start[0] == 0 else 0, None) if inner else slice(0, 1 if start[0] == 0 else 0)
+            piece = np.minimum(np.searchsorted(keys, key[own]), len(keys) - 1)
+            hit = np.flatnonzero(keys[piece] == key[own])
+            at, piece = start[own][hit], piece[hit]
+            found.append((at + width, at, piece, weights[piece] + (np.log(pieces.more) if inner else 0)))
+    columns = [np.concatenate(x) for x in zip(*found)]
+    order = np.argsort(columns[0], kind="stable")
+    return [x[order] for x in columns]
+
+
+def _follow_long_word(word: np.ndarray, pieces: Pieces, expected=None, times: float = 1) -> float:
+    """The lattice of one very long word, of which only stretches are held at once; adds to ``expected`` if given."""
+    forward = array("d", [0.0]) + array("d", [-math.inf]) * len(word)
+    lows = range(1, len(word) + 1, STRETCH)
+    for low in lows:
+        high = min(low + STRETCH, len(word) + 1)
+        end, start, _, weight = _pieces_ending(word, low, high, pieces)
+        cuts = np.searchsorted(end, np.arange(low, high + 1)).tolist()
+        start, weight = start.tolist(), weight.tolist()
+        for place in range(low, high):
+            ways = [forward[start[i]] + weight[i] for i in range(cuts[place - low], cuts[place - low + 1])]
+            best = max(ways, default=-math.inf)
+            if best > -math.inf:
+                forward[place] = best + math.log(sum(math.exp(x - best) for x in ways))
+    whole = forward[-1]
+    if expected is None or whole == -math.inf:
+        return whole
+    backward = array("d", [-math.inf]) * len(word) + array("d", [0.0])
+    for low in reversed(lows):
+        end, start, piece, weight = _pieces_ending(word, low, min(low + STRETCH, len(word) + 1), pieces)
+        for e, s, w in zip(reversed(end.tolist()), reversed(start.tolist()), reversed(weight.tolist())):
+            onward, known = backward[e] + w, backward[s]
+            best = max(onward, known)
+            if best > -math.inf:
+                backward[s] = best + math.log1p(math.exp(min(onward, known) - best))
+        share = times * np.exp(np.frombuffer(forward)[start] + weight + np.frombuffer(backward)[end] - whole)
+        for inner in (0, 1):
+            own = (start > 0) == bool(inner)
+            expected[inner][:] += np.bincount(piece[own], share[own], len(expected[inner]))
+    return whole
+
+
+def lattice(data: np.ndarray, bounds: np.ndarray, pieces: Pieces, count: np.ndarray | None = None):
     """Natural log of each word's probability over all its segmentations.
 
-    With ``count``, instead how often each piece is expected to begin a word and to go on in one.
+    With ``count``, how often each word occurs, instead how often each piece is expected to begin a word and to
+    go on in one.
     """
     sizes = np.diff(bounds)
     out = np.full(len(sizes), -np.inf)
     expected = np.zeros(len(pieces.begin)), np.zeros(len(pieces.inner))
     stop, more = np.log(1 - pieces.more), np.log(pieces.more)
     order = np.argsort(-sizes, kind="stable")
-    first = 0
+    first = int(np.count_nonzero(sizes > LONG_WORD))
+    for i in order[:first]:
+        word = data[bounds[i] : bounds[i + 1]]
+        out[i] = stop + _follow_long_word(word, pieces, *(() if count is None else (expected, count[i])))
     while first < len(order) and sizes[order[first]]:
         # Longest first: the words that still have a byte at some place are a prefix.
         size = int(sizes[order[first]])
@@ -123,26 +181,26 @@ def lattice(data: np.ndarray, bounds: np.ndarray, pieces: Pieces, count: bool =
                 piece = piece[hit]
                 weight = weights[piece] + (more if start else 0)
                 forward[end, hit] = np.logaddexp(forward[end, hit], forward[start, hit] + weight)
-                if count:
+                if count is not None:
                     arcs.append((start, end, hit, piece, weight))
         whole = forward[left, np.arange(len(group))]
         out[group] = whole + stop
-        if count:
+        if count is not None:
             backward = np.full((size + 1, len(group)), -np.inf)
             backward[left, np.arange(len(group))] = 0
             for start, end, hit, piece, weight in reversed(arcs):
                 onward = weight + backward[end, hit]
                 backward[start, hit] = np.logaddexp(backward[start, hit], onward)
-                share = np.exp(forward[start, hit] + onward - whole[hit])
+                share = count[group[hit]] * np.exp(forward[start, hit] + onward - whole[hit])
                 expected[start > 0][:] += np.bincount(piece, share, len(expected[start > 0]))
-    return expected if count else out
+    return out if count is None else expected
 
 
 def _expect(pieces):
     def expect(batches):
         total = [np.zeros(len(pieces.value.begin)), np.zeros(len(pieces.value.inner))]
         for batch in batches:
-            for own, more in zip(total, lattice(*tx.utf8(batch.column(0)), pieces.value, count=True)):
+            for own, more in zip(total, lattice(*tx.utf8(batch.column(0)), pieces.value, batch.column(1).to_numpy())):
                 own += more
         for inner, own in enumerate(total):
             some = np.flatnonzero(own)
@@ -152,11 +210,11 @@ def _expect(pieces):
 
 
 def fit_pieces(words: DataFrame, pieces: Pieces, rounds: int = ROUNDS) -> Pieces:
-    """Fit the weights to the ``word`` column, each row counting once; the old weights are the prior."""
+    """Fit the weights to the ``word`` column, each counting ``c`` times; the old weights are the prior."""
     context = words.sparkSession.sparkContext
     prior = [PRIOR * np.exp(pieces.begin_weight), PRIOR * np.exp(pieces.inner_weight)]
     for _ in range(rounds):
-        expected = words.select("word").mapInArrow(_expect(context.broadcast(pieces)), "inner boolean, piece long, n double")
+        expected = words.select("word", "c").mapInArrow(_expect(context.broadcast(pieces)), "inner boolean, piece long, n double")
         # At most one row for each piece of the vocabulary.
         rows = expected.groupBy("inner", "piece").agg(F.sum("n").alias("n")).toPandas()
         counts = [x.copy() for x in prior]
@@ -208,7 +266,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("key", "word").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
 
 
-_SUMS = ["tokens", "known", "base", "score"]
+_SUMS = ["tokens", "known", "base", "score", "mixed"]
 
 
 def _sum_documents(frequent, end):
@@ -217,7 +275,7 @@ def _sum_documents(frequent, end):
     def sum_up(batches):
         from pyspark import TaskContext
 
-        keys, known, base, score = frequent.value
+        keys, *known = frequent.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in tx.slices(batch, "text"):
@@ -227,7 +285,7 @@ def _sum_documents(frequent, end):
                 key = tx.word_hashes(data, w).view(np.int64)
                 at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
                 found = keys[at] == key
-                sums = [np.diff(w.first) + 1, *(tx.row_sums(np.where(found, x[at], 0), w.first) + y for x, y in zip((known, base, score), end))]
+                sums = [np.diff(w.first) + 1, *(tx.row_sums(np.where(found, x[at], 0), w.first) + y for x, y in zip(known, end))]
                 rest = np.flatnonzero(~found)
                 own = np.arange(row, row + n)
                 yield pa.RecordBatch.from_arrays(
@@ -244,12 +302,13 @@ def _sum_documents(frequent, end):
 
 
 def score_likelihood(docs: DataFrame, vocabulary_file: str, divisor: int = 7, held_out: int = 2) -> DataFrame:
-    """Log10 probability of every whole text under the lattice model and under word counts alone.
+    """Log10 probability of every whole text under the lattice model, under word counts, and under both mixed.
 
     Learns from documents outside the held-out share (id checksum modulo ``divisor`` equal to
     ``held_out``). A text's tokens are its words, A to Z lower-cased, and one end. Returns ``doc_id,
-    held_out, n_tokens, n_known, train_tokens, base_score, score``; ``base_score`` adds one to each count.
-    Null and blank texts have the end only. Repeated rows are each scored on their own.
+    held_out, n_tokens, n_known, train_tokens, base_score, score, mixed_score``; ``base_score`` adds one to each
+    count. Null and blank texts have the end only. Repeated rows are each scored on their own, further columns are
+    ignored, an empty table gives no rows, and texts and words may have any length.
     """
     spark = docs.sparkSession
     apart = id_remainder(divisor) == held_out
@@ -260,22 +319,25 @@ def score_likelihood(docs: DataFrame, vocabulary_file: str, divisor: int = 7, he
     size = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     train, kinds = size[0] + ends, size[1] + (ends > 0)
     room = float(train + kinds + 1)
-    c, share = F.col("c"), F.exp("lattice") * (1 - END)
+    end_share = (ends + END) / (train + 1)
+    c, share = F.col("c"), F.exp("lattice") * (1 - end_share)
+    to_base_10 = F.col("lattice") / np.log(10)
     words = words.select(
         "key", "n", (c > 0).cast("double").alias("known"), F.log10((c + 1) / room).alias("base"),
+        (to_base_10 + float(np.log10(1 - end_share))).alias("score"),
         # For an unseen word the lattice may be too small for a plain number.
         F.when(c > 0, F.log10((c + (kinds + 1) * share) / room))
-        .otherwise(F.col("lattice") / np.log(10) + float(np.log10((1 - END) * (kinds + 1) / room))).alias("score"),
+        .otherwise(to_base_10 + float(np.log10((1 - end_share) * (kinds + 1) / room))).alias("mixed"),
     )
-    end = (float(ends > 0), float(np.log10((ends + 1) / room)), float(np.log10((ends + (kinds + 1) * END) / room)))
+    end = (float(ends > 0), float(np.log10((ends + 1) / room)), float(np.log10(end_share)), float(np.log10((ends + (kinds + 1) * end_share) / room)))
 
     # The smallest power of two that at most FREQUENT words reach.
     levels = {r.level: r.words for r in words.groupBy(F.floor(F.log2(F.col("n"))).alias("level")).agg(F.count("*").alias("words")).collect()}
     level = next(k for k in range(65) if sum(v for x, v in levels.items() if x >= k) <= FREQUENT)
-    frequent = words.where(F.col("n") >= float(2**level)).select("key", "known", "base", "score").toArrow()
+    frequent = words.where(F.col("n") >= float(2**level)).select("key", *_SUMS[1:]).toArrow()
     order = np.argsort(frequent["key"].to_numpy())
-    table = [frequent[x].to_numpy()[order] for x in ("key", "known", "base", "score")]
-    table = table if len(order) else [np.zeros(1, np.int64), *[np.zeros(1)] * 3]
+    table = [frequent[x].to_numpy()[order] for x in ("key", *_SUMS[1:])]
+    table = table if len(order) else [np.zeros(1, np.int64), *[np.zeros(1)] * len(end)]
     sums = stored(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
             _sum_documents(spark.sparkContext.broadcast(table), end), ", ".join(["row long, doc_id long, key long", *(f"{x} double" for x in _SUMS)])
@@ -284,12 +346,13 @@ def score_likelihood(docs: DataFrame, vocabulary_file: str, divisor: int = 7, he
     )
     tail = (
         sums.where("key is not null").select("row", "key").join(words, "key")
-        .select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(0.0).alias("tokens"), "known", "base", "score")
+        .select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(0.0).alias("tokens"), *_SUMS[1:])
     )
     total = sums.where("key is null").drop("key").unionByName(tail).groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(x).alias(x) for x in _SUMS))
     return total.select(
         "doc_id", apart.alias("held_out"), F.col("tokens").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
         F.lit(train).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score",
+        F.col("mixed").alias("mixed_score"),
     )
 
 
