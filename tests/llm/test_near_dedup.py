@@ -6,6 +6,7 @@ import random
 import re
 
 from tidemark.operators.components import components
+from tidemark.llm import near_dedup
 from tidemark.llm.near_dedup import near_duplicates, without_near_duplicates
 
 
@@ -87,6 +88,16 @@ def test_a_large_crowd_meets_its_original(documents):
     assert {r.component_id for r in near_duplicates(documents(rows)).collect()} == {0}
 
 
+def test_members_of_crowds_are_looked_up_once(documents, monkeypatch):
+    written, store = [], near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda df, job: written.append(job) or store(df, job))
+    rows = edited_copies(200, 300, 4)
+    # A made-up outsider: it shares many shingles with all others, but too few to be linked.
+    rows.append((301, " ".join([f"w{k}" for k in range(140)] + [f"z{k}" for k in range(50)])))
+    assert {tuple(r) for r in near_duplicates(documents(rows)).collect()} == brute_force(rows)
+    assert written.count("crowd_members") == 1
+
+
 def test_one_row_of_each_group_stays_with_its_columns(documents):
     docs = documents([(1, "a b c d e f"), (2, "A b c d e f"), (3, None), (None, "a b")])
     kept = without_near_duplicates(docs)

@@ -14,9 +14,9 @@ crowds into trees, then every candidate that would still join two of them.
 Where more documents share the start of a label than have a place beside each other, neighbours
 are not all partners. So documents from different groups that agree in any three minima in a row are
 compared too: on signatures first, then on full sets. One common passage does not bring texts together
-that way, only a large share of equal shingles does. Of a large crowd, the documents at its centre are
-tried first. Then most of it is one group, which needs no comparison within itself: its members are dealt
-out in blocks, each of which meets the rest.
+that way, only a large share of equal shingles does. The members of these crowds are looked up once. If a
+large one is scattered over groups, the documents at its centre are tried first. Then most of it is one group,
+which needs no comparison within itself: its members are dealt out in blocks, each of which meets the rest.
 """
 
 from __future__ import annotations
@@ -251,7 +251,7 @@ def _apart(block: pa.Table) -> np.ndarray:
     return np.maximum(pairs, pairs.T)
 
 
-_MEMBER = "run int, minima binary, blocks long, x long, y long, own long, doc_id long, component long, signature binary"
+_MEMBER = "run int, minima binary, outer long, x long, y long, own long, doc_id long, component long, signature binary"
 
 
 def _meet(block: pa.Table) -> pa.Table:
@@ -289,11 +289,16 @@ def _link(block: pa.Table) -> pa.Table:
     return pa.table({"a": ids.min(axis=1), "b": ids.max(axis=1)})
 
 
+def _grouped(documents: DataFrame, linked: DataFrame) -> DataFrame:
+    """``documents`` with the group that each belongs to by now."""
+    joined = documents.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    return joined.withColumn("component", F.coalesce("component", "doc_id"))
+
+
 def _crowds(profiles: DataFrame, linked: DataFrame) -> DataFrame:
     """Documents of all crowds with more than one group: those that share a run of minima, with the size of their crowd."""
-    grouped = profiles.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("component"), "signature",
-        F.explode(F.sequence(F.lit(0), F.lit(TREES * DEPTH // RUN - 1))).alias("run"),
+    grouped = _grouped(profiles, linked).select(
+        "doc_id", "component", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES * DEPTH // RUN - 1))).alias("run"),
     ).withColumn("minima", F.substring("signature", F.col("run") * (4 * RUN) + 1, F.lit(4 * RUN)))
     crowds = stored(
         grouped.groupBy("run", "minima")
@@ -309,16 +314,16 @@ def _crowded(members: DataFrame) -> DataFrame:
 
     The largest group of a crowd meets all others, but not itself.
     """
-    groups = members.groupBy("run", "minima", "component").agg(F.count("*").alias("own_n"), F.first("n").alias("n"))
+    groups = members.groupBy("run", "minima", "component").agg(F.count("*").alias("own_n"))
     largest = groups.groupBy("run", "minima").agg(
         F.max_by("component", F.struct("own_n", "component")).alias("largest"),
-        F.ceil(F.max("own_n") / BLOCK).alias("inner"), F.ceil((F.first("n") - F.max("own_n")) / BLOCK).alias("outer"),
-    )
+        F.ceil(F.max("own_n") / BLOCK).alias("inner"), F.ceil((F.sum("own_n") - F.max("own_n")) / BLOCK).alias("outer"),
+    ).where("outer > 0")
     within, at = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
     dealt = (
-        members.join(largest, ["run", "minima"]).withColumn("blocks", F.col("inner") + F.col("outer"))
+        members.join(largest, ["run", "minima"])
         .withColumn("own", F.when(within, F.pmod(at, "inner")).otherwise(F.col("inner") + F.pmod(at, "outer")))
-        .withColumn("other", F.explode(F.sequence(F.when(within, F.col("inner")).otherwise(F.lit(0).cast("long")), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.when(within, F.col("inner")).otherwise(F.lit(0).cast("long")), F.col("inner") + F.col("outer") - 1)))
         .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
         .select(*(c.split()[0] for c in _MEMBER.split(", ")))
     )
@@ -340,15 +345,15 @@ def crowd_links(profiles: DataFrame, docs: DataFrame, links: DataFrame) -> DataF
     pairs = stored(few.select("members").mapInArrow(_alike, "a long, b long").distinct(), "crowd_pairs")
     texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     links = stored(links.union(confirmed(pairs, texts)), "confirmed")
-    texts = before = None
+    large, blocks, texts, before = members.where(F.col("n") > SMALL_CROWD), [], None, None
     while True:
-        large = _crowds(profiles, stored(components(links), "linked")).where(F.col("n") > SMALL_CROWD)
-        met = stored(_crowded(large), "crowded")
+        linked = stored(components(links), "linked")
+        met = stored(_crowded(_grouped(large.select("run", "minima", "doc_id", "signature"), linked)), "crowded")
         if texts is None:
             texts = _texts_of(docs, met.select("doc_id"))
-        # A crowd of several blocks is first compared with its most central document, as long as
-        # that joins most of what is left.
-        wide = met.where("blocks > 2")
+        # A crowd with several blocks outside of its largest group is first compared with its most
+        # central document, as long as that joins most of what is left.
+        wide = met.where("outer > 1")
         rows = wide.count()
         if not rows or before is not None and 2 * rows > before:
             break
@@ -362,8 +367,13 @@ def crowd_links(profiles: DataFrame, docs: DataFrame, links: DataFrame) -> DataF
             .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
         )
         links = stored(links.union(confirmed(pairs, texts)), "confirmed")
-    blocks = met.join(texts, "doc_id").groupBy("run", "minima", "x", "y")
-    return links.union(blocks.applyInArrow(_link, "a long, b long"))
+        # Groups only grow, so whoever has no partner now never gets one.
+        blocks.append(met.where("outer = 1"))
+        large = wide.dropDuplicates(["run", "minima", "doc_id"])
+    for other in blocks:
+        met = met.union(other)
+    left = _grouped(met.drop("component"), linked).join(texts, "doc_id").groupBy("run", "minima", "x", "y")
+    return links.union(left.applyInArrow(_link, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
