@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.llm import hard_negatives
 from tidemark.llm.distance_tree import Tree, distances
 from tidemark.llm.hard_negatives import mine_hard_negatives
 
@@ -58,6 +59,20 @@ def test_nothing_to_find(spark, rows):
     assert found.count() == 0
 
 
+def test_anchors_meet_rows_in_a_shuffle(spark, monkeypatch):
+    plans, store = [], hard_negatives.stored
+
+    def keep(df, job):
+        if job == "best_scores":
+            plans.append(df._jdf.queryExecution().toString())
+        return store(df, job)
+
+    monkeypatch.setattr(hard_negatives, "stored", keep)
+    rows = [(i, [float(i % 7), 1.0], i % 3, "a", "b") for i in range(40)]
+    mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0)
+    assert plans and "Broadcast" not in plans[0]
+
+
 def test_tree_skips_only_leaves_out_of_reach():
     rng = np.random.default_rng(1)
     points = rng.normal(size=(12, 1, 4)) * 10 + rng.normal(size=(12, 80, 4))

@@ -3,6 +3,9 @@
 Vectors are scaled to whole numbers, so that scores are exact. One further coordinate brings all of them
 to the same length; a window of scores is then a window of distances from the anchor, which a tree of
 pivots and distance ranges narrows down to the leaves that can hold an answer. Those are compared in full.
+
+Neighbouring leaves form shelves. An anchor is sent once to each shelf that it has to visit, not to each leaf, and
+meets the shelf's rows in a shuffle, so neither side has to fit in one place.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ SAMPLE = 8192  # rows on which the tree is fitted; every row is indexed
 LEAF_ROWS = 4096  # rows for each leaf, as far as MAX_LEAVES allows
 MAX_LEAVES = 1024
 BLOCK = 4096  # rows of a leaf, or anchors, that are held together
+SHELF_BYTES = 16 << 20  # vectors of a shelf
+ANCHORS = 65536  # anchors that meet a shelf in one task
 _STEP = 256  # anchors compared with a block at once
 
 
@@ -73,7 +78,9 @@ class Index:
         spark = vectors.sparkSession
         n, size, longest = vectors.agg(F.count("*"), F.max(F.octet_length("vector")), F.max("square")).first()
         self.kind, self.width, self.longest = kind, (size or 0) // np.dtype(kind).itemsize, longest or 0.0
-        sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()
+        # The smallest hashes; all others are left out before the sort, which gathers SAMPLE rows of each partition.
+        at, most = F.xxhash64("vec_id"), int(min(2 * SAMPLE / max(n, 1), 1) * ((1 << 64) - 1)) - (1 << 63)
+        sample = vectors.where(at <= min(most, (1 << 63) - 1)).orderBy(at, "vec_id").limit(SAMPLE).select("vector").collect()
         points = _lifted(_matrix([r.vector for r in sample], kind, self.width), self.longest)
         tree = Tree(points, min(-(-n // leaf_rows), MAX_LEAVES))
         shared = spark.sparkContext.broadcast(tree)
@@ -96,6 +103,23 @@ class Index:
             low.append(r.near)
             high.append(r.far)
         self.tree = spark.sparkContext.broadcast(tree.measured({k: (np.array(a), np.array(b)) for k, (a, b) in spans.items()}))
+        self._shelve(len(tree.paths))
+
+    def _shelve(self, leaves: int) -> None:
+        """Deal the blocks out to shelves of equal size, leaf after leaf."""
+        held = np.zeros(leaves, np.int64)
+        for leaf, n in self.blocks.groupBy("leaf").count().collect():
+            held[leaf] = n
+        fit = SHELF_BYTES // (BLOCK * max(self.width, 1) * np.dtype(self.kind).itemsize)
+        tasks = 2 * self.blocks.sparkSession.sparkContext.defaultParallelism
+        size = max(min(fit, -(-int(held.sum()) // tasks)), 1)
+        before = np.cumsum(held) - held
+        full = np.flatnonzero(held)
+        first, last = before[full] // size, (before[full] + held[full] - 1) // size
+        self.shelves = [full[(first <= k) & (last >= k)] for k in range(int(last.max(initial=-1)) + 1)]  # the leaves on each
+        of_leaf = lambda numbers: F.element_at(F.lit(numbers.tolist()), F.col("leaf") + 1)
+        place = of_leaf(before) + F.pmod(F.xxhash64("ids"), of_leaf(np.maximum(held, 1)))
+        self.shelved = self.blocks.select(F.floor(place / size).cast("int").alias("shelf"), "leaf", "ids", "labels", "vectors")
 
     def _leaves(self, tree):
         kind, width, longest = self.kind, self.width, self.longest
@@ -138,8 +162,11 @@ class Index:
         return pack
 
     def _routed(self, home: bool):
-        """Anchors with their score windows, packed for each leaf that may hold an answer, or for their own leaf."""
-        kind, width, longest, tree = self.kind, self.width, self.longest, self.tree
+        """Anchors with their score windows, packed for each shelf with a leaf that may hold an answer, or with their own leaf.
+
+        ``leaves`` has a byte for each anchor and leaf of the shelf: whether they have to meet.
+        """
+        kind, width, longest, tree, shelves = self.kind, self.width, self.longest, self.tree, self.shelves
 
         def route(batches):
             for batch in batches:
@@ -147,44 +174,72 @@ class Index:
                     ids, labels = (part.column(k).to_numpy().astype("<i8") for k in (0, 1))
                     matrix = _matrix(part.column(2).to_pylist(), kind, width)
                     low, high = (np.array(part.column(k).to_pylist(), "<f8").reshape(len(ids), -1) for k in (3, 4))
+                    share = part.column(5).to_numpy()
+                    meets = np.zeros((len(ids), len(tree.value.paths)), bool)
                     if home:
-                        leaf = tree.value.assign(_lifted(matrix, longest))
-                        reached = [np.flatnonzero(leaf == k) for k in range(len(tree.value.paths))]
+                        meets[np.arange(len(ids)), tree.value.assign(_lifted(matrix, longest))] = True
                     else:
                         square = (matrix**2).sum(1)[:, None] + longest
                         inner, outer = (np.sqrt(np.maximum(square - 2 * s, 0)) for s in (high, low))
                         outer[low > high] = -1
                         points = np.column_stack([matrix, np.zeros(len(ids))])
-                        reached = tree.value.reached(points, inner - 1e-3, outer + 1e-3)
-                    for leaf, own in enumerate(reached):
-                        if len(own):
-                            fields = [ids[own], labels[own], matrix[own].astype(kind), low[own], high[own]]
-                            yield pa.RecordBatch.from_arrays(
-                                [pa.array([leaf], pa.int32()), *(pa.array([f.tobytes()]) for f in fields)],
-                                ["leaf", "anchors", "anchor_labels", "anchor_vectors", "low", "high"],
-                            )
+                        for leaf, own in enumerate(tree.value.reached(points, inner - 1e-3, outer + 1e-3)):
+                            meets[own, leaf] = True
+                    for shelf, leaves in enumerate(shelves):
+                        for k in np.unique(share):
+                            own = np.flatnonzero(meets[:, leaves].any(1) & (share == k))
+                            if len(own):
+                                fields = [ids[own], labels[own], matrix[own].astype(kind), low[own], high[own], meets[np.ix_(own, leaves)]]
+                                yield pa.RecordBatch.from_arrays(
+                                    [pa.array([shelf], pa.int32()), pa.array([k], pa.int32()), *(pa.array([f.tobytes()]) for f in fields)],
+                                    ["shelf", "share", "anchors", "anchor_labels", "anchor_vectors", "low", "high", "leaves"],
+                                )
 
         return route
 
     def _compared(self, same: bool, k: int):
-        kind, width = self.kind, self.width
-        exact = float if self.longest < 1 << 52 else np.int64  # doubles add whole numbers exactly up to there
-
-        def compare(batches):
-            for batch in batches:
-                for row in batch.to_pylist():
-                    ids, labels = (np.frombuffer(row[c], "<i8") for c in ("ids", "labels"))
-                    anchors, own = (np.frombuffer(row[c], "<i8") for c in ("anchors", "anchor_labels"))
-                    vectors, wanted = (np.frombuffer(row[c], kind).reshape(-1, width).astype(exact) for c in ("vectors", "anchor_vectors"))
-                    low, high = (np.frombuffer(row[c], "<f8").reshape(len(anchors), -1) for c in ("low", "high"))
-                    for at in range(0, len(anchors), _STEP):
-                        some = slice(at, at + _STEP)
+        """The ``k`` best rows of a shelf for each anchor and window, less those that are certainly not among the best."""
+        kind, width, shelves = self.kind, self.width, self.shelves
+        # Floating-point numbers add whole numbers exactly up to there.
+        exact = np.float32 if self.longest < 1 << 24 else np.float64 if self.longest < 1 << 52 else np.int64
+        limits = np.float32 if exact is np.float32 else np.float64
+
+        def compare(asked: pa.Table, blocks: pa.Table) -> pa.Table:
+            found = [_found([], 0, [], [])]
+            if len(asked) and len(blocks):
+                column = lambda name, kind: np.frombuffer(b"".join(asked[name].to_pylist()), kind)
+                anchors, own = column("anchors", "<i8"), column("anchor_labels", "<i8")
+                wanted = column("anchor_vectors", kind).reshape(len(anchors), width).astype(exact)
+                low, high = (column(name, "<f8").reshape(len(anchors), -1).astype(limits) for name in ("low", "high"))
+                leaves = shelves[asked["shelf"][0].as_py()]
+                meets = column("leaves", bool).reshape(len(anchors), len(leaves))
+                best = np.full((*low.shape, k), -np.inf, limits)
+                for batch in blocks.to_batches(max_chunksize=1):
+                    block = batch.to_pylist()[0]
+                    ids, labels = (np.frombuffer(block[c], "<i8") for c in ("ids", "labels"))
+                    vectors = np.frombuffer(block["vectors"], kind).reshape(len(ids), width).astype(exact)
+                    visitors = np.flatnonzero(meets[:, np.searchsorted(leaves, block["leaf"])])
+                    for some in (visitors[at : at + _STEP] for at in range(0, len(visitors), _STEP)):
                         scores = wanted[some] @ vectors.T
-                        allowed = (labels == own[some, None]) == same
-                        allowed &= ids != anchors[some, None]
+                        fit = (scores >= low[some].min(1)[:, None]) & (scores <= high[some].max(1)[:, None])
+                        row, place = np.divmod(np.flatnonzero(fit), len(ids))
+                        fit = ((labels[place] == own[some[row]]) == same) & (ids[place] != anchors[some[row]])
+                        row, place = row[fit], place[fit]
+                        score = scores[row, place]
+                        order = np.lexsort((ids[place], -score, row))
+                        row, place, score = row[order], place[order], score[order]
                         for window in range(low.shape[1]):
-                            fit = allowed & (scores >= low[some, window, None]) & (scores <= high[some, window, None])
-                            yield from _best(anchors[some], window, ids, scores, fit, k)
+                            fit = np.flatnonzero((score >= low[some[row], window]) & (score <= high[some[row], window]))
+                            rank = np.arange(len(fit)) - np.searchsorted(row[fit], row[fit])
+                            fit, rank = fit[rank < k], rank[rank < k]
+                            if not len(fit):
+                                continue
+                            found.append(_found(anchors[some[row[fit]]], window, ids[place[fit]], score[fit]))
+                            new = np.full((len(some), k), -np.inf, limits)
+                            new[row[fit], rank] = score[fit]
+                            best[some, window] = np.sort(np.concatenate([best[some, window], new], axis=1), axis=1)[:, k:]
+                            low[some, window] = np.maximum(low[some, window], best[some, window, 0])
+            return pa.concat_tables(found)
 
         return compare
 
@@ -204,33 +259,26 @@ class Index:
         return self._answers(closer, False, same, k)
 
     def _answers(self, anchors: DataFrame, home: bool, same: bool, k: int) -> DataFrame:
-        packed = anchors.select("vec_id", "label", "vector", "low", "high").hint("rebalance").mapInArrow(
-            self._routed(home), "leaf int, anchors binary, anchor_labels binary, anchor_vectors binary, low binary, high binary"
+        shares = -(-anchors.count() // ANCHORS) or 1
+        share = F.pmod(F.xxhash64("vec_id"), F.lit(shares)).cast("int").alias("share")
+        asked = anchors.select("vec_id", "label", "vector", "low", "high", share).hint("rebalance").mapInArrow(
+            self._routed(home),
+            "shelf int, share int, anchors binary, anchor_labels binary, anchor_vectors binary, low binary, high binary, leaves binary",
         )
-        found = packed.join(self.blocks.drop("near", "far"), "leaf").mapInArrow(
+        rows = self.shelved.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        meeting, tasks = ["shelf", "share"], 2 * max(len(self.shelves), 1) * shares
+        found = asked.repartition(tasks, *meeting).groupBy(*meeting).cogroup(rows.repartition(tasks, *meeting).groupBy(*meeting)).applyInArrow(
             self._compared(same, k), "anchor_id long, window int, vec_id long, score long"
         )
         best = Window.partitionBy("anchor_id", "window").orderBy(F.col("score").desc(), "vec_id")
         return stored(found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k), "best_scores")
 
 
-def _best(anchors: np.ndarray, window: int, ids: np.ndarray, scores: np.ndarray, fit: np.ndarray, k: int):
-    """Each anchor's ``k`` highest scores among the rows that fit, ties by the smaller id."""
-    if not fit.any():
-        return
-    least = np.where(fit, scores, np.iinfo(np.int64).min if scores.dtype.kind == "i" else -np.inf)
-    if scores.shape[1] > k:
-        edge = np.partition(least, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k, None]
-        fit = fit & (scores >= edge)
-    row, column = np.nonzero(fit)
-    score = scores[row, column]
-    order = np.lexsort((ids[column], -score, row))
-    row, column, score = row[order], column[order], score[order]
-    top = np.arange(len(row)) - np.searchsorted(row, row) < k
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(anchors[row[top]]), pa.array(np.full(top.sum(), window, np.int32)), pa.array(ids[column[top]]), pa.array(score[top].astype(np.int64))],
-        ["anchor_id", "window", "vec_id", "score"],
-    )
+def _found(anchors, window: int, ids, scores) -> pa.Table:
+    return pa.table({
+        "anchor_id": pa.array(anchors, pa.int64()), "window": pa.array(np.full(len(ids), window), pa.int32()),
+        "vec_id": pa.array(ids, pa.int64()), "score": pa.array(np.asarray(scores, np.int64)),
+    })
 
 
 def mine_hard_negatives(
