@@ -5,9 +5,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import boosting, extraction, likelihood, packing
 from tidemark.llm.decontaminate import find_leaks, without_leaks
@@ -15,6 +18,7 @@ from tidemark.llm.language import identify_language
 from tidemark.llm.mixture import calibrated_sample, sampled_documents
 from tidemark.llm.passages import cut_repeated_passages
 from tidemark.llm.quality import apply_quality_rules, classify_quality, good_documents
+from tidemark.llm.tables import small_batches
 
 ODD = [(901, None), (902, ""), (903, " \n\t "), (904, "7 8"), (905, "x" * 3000), (906, "é ü ñ")]
 
@@ -90,6 +94,29 @@ def test_packing_keeps_texts_without_an_id(spark, tmp_path):
     assert {doc: ids[a:b] for doc, a, b in zip(row.doc_ids, row.cu_seqlens, row.cu_seqlens[1:])} == {None: [97, 98, 256], 7: [99, 256]}
 
 
+def test_packing_holds_a_few_rows_at_once():
+    ids, cut = np.arange(1 << 20, dtype=np.int32) % 1000, np.arange(0, (1 << 20) + 1, 4096)
+    tracemalloc.start()
+    try:
+        rows = sum(batch.num_rows for batch in packing._pack(ids, cut, np.arange(256), 0, 4096, 1000))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 256 and most < 4 << 20
+
+
+def test_python_gets_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    session = spark.newSession()
+    small_batches(session)
+    texts = session.range(0, 400, 1, 1).select(F.repeat(F.lit("tide "), 4000).alias("text"))
+    got = [r.n for r in texts.mapInArrow(sizes, "n long").collect()]
+    assert sum(got) >= 8_000_000 and max(got) < 3_000_000
+
+
 def test_best_fit_takes_the_fullest_row_with_room():
     rows = packing.best_fit(np.array([6, 5, 4, 3, 2, 10]), 10)
     assert sorted(map(sorted, rows)) == [[0, 2], [1, 3, 4], [5]]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from tidemark.sources.tables import read_table
 
 ROW = 4096  # tokens in a row of the matrix
 BLOCK = 4 << 20  # tokens packed together
+ROWS_AT_ONCE = 64  # rows of the matrix that a task holds
 
 # How the vocabulary's makers cut text before merging bytes, without backtracking.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -71,37 +73,40 @@ def best_fit(sizes: np.ndarray, room: int) -> list[list[int]]:
 _PACKED = "row_id long, n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>, doc_ids array<long>, parts array<int>"
 
 
-def _pack(ids: np.ndarray, cut: np.ndarray, docs: np.ndarray, first_id: int, room: int, end: int) -> pa.RecordBatch:
-    """Rows of one block; ``cut`` bounds each text's ids in ``ids``."""
+def _pack(ids: np.ndarray, cut: np.ndarray, docs: np.ndarray, first_id: int, room: int, end: int) -> Iterator[pa.RecordBatch]:
+    """Rows of one block, a few at a time; ``cut`` bounds each text's ids in ``ids``."""
     lengths = np.diff(cut)
     pieces = -(-lengths // room)
     doc = np.repeat(np.arange(len(lengths)), pieces)
     part = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     start = cut[doc] + part * room
     size = np.minimum(start + room, cut[doc + 1]) - start
-    rows = best_fit(size, room)
     kind = np.dtype("<u2") if end < 1 << 16 and room <= 1 << 16 else np.dtype("<u4")
-    matrix, places = np.full((len(rows), room), end, kind), np.zeros((len(rows), room), kind)
     steps = np.arange(room, dtype=kind)
-    bounds = []
-    for own, line, place in zip(rows, matrix, places):
-        at = 0
-        bounds.append([0])
-        for piece in own:
-            n = int(size[piece])
-            line[at : at + n] = ids[start[piece] : start[piece] + n]
-            place[at : at + n] = steps[:n]
-            at += n
-            bounds[-1].append(at)
-    lists = lambda values, kind: pa.array([values[own] for own in map(np.array, rows)], pa.list_(kind))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.arange(first_id, first_id + len(rows))), pa.array([b[-1] for b in bounds], pa.int32()),
-            pa.array([x.tobytes() for x in matrix], pa.binary()), pa.array([x.tobytes() for x in places], pa.binary()),
-            pa.array(bounds, pa.list_(pa.int32())), lists(docs[doc], pa.int64()), lists(part.astype(np.int32), pa.int32()),
-        ],
-        ["row_id", "n_tokens", "input_ids", "position_ids", "cu_seqlens", "doc_ids", "parts"],
-    )
+    owner, part = docs[doc], part.astype(np.int32)
+    packed = best_fit(size, room)
+    for first in range(0, len(packed), ROWS_AT_ONCE):
+        rows = packed[first : first + ROWS_AT_ONCE]
+        matrix, places = np.full((len(rows), room), end, kind), np.zeros((len(rows), room), kind)
+        bounds = []
+        for own, line, place in zip(rows, matrix, places):
+            at = 0
+            bounds.append([0])
+            for piece in own:
+                n = int(size[piece])
+                line[at : at + n] = ids[start[piece] : start[piece] + n]
+                place[at : at + n] = steps[:n]
+                at += n
+                bounds[-1].append(at)
+        lists = lambda values, kind: pa.array([values[own] for own in map(np.array, rows)], pa.list_(kind))
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.arange(first_id + first, first_id + first + len(rows))), pa.array([b[-1] for b in bounds], pa.int32()),
+                pa.array([x.tobytes() for x in matrix], pa.binary()), pa.array([x.tobytes() for x in places], pa.binary()),
+                pa.array(bounds, pa.list_(pa.int32())), lists(owner, pa.int64()), lists(part, pa.int32()),
+            ],
+            ["row_id", "n_tokens", "input_ids", "position_ids", "cu_seqlens", "doc_ids", "parts"],
+        )
 
 
 def _packer(ranks, room: int, block: int):
@@ -114,8 +119,7 @@ def _packer(ranks, room: int, block: int):
         ids, lengths, docs = array("i"), [], []
 
         def close():
-            packed = _pack(np.frombuffer(ids, np.int32), np.r_[0, np.cumsum(lengths)], np.array(docs, object), row, room, end)
-            return [packed.slice(k, 256) for k in range(0, packed.num_rows, 256)]
+            return _pack(np.frombuffer(ids, np.int32), np.r_[0, np.cumsum(lengths)], np.array(docs, object), row, room, end)
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -125,9 +129,9 @@ def _packer(ranks, room: int, block: int):
                 lengths.append(len(own))
                 docs.append(doc)
                 if len(ids) >= block:
-                    packed = close()
-                    yield from packed
-                    row += sum(p.num_rows for p in packed)
+                    for packed in close():
+                        yield packed
+                        row += packed.num_rows
                     ids, lengths, docs = array("i"), [], []
         if docs:
             yield from close()
